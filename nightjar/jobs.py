@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.plans import marts
+from nightjar import catalog
+from nightjar.plans import marts, staging
+from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import scratch_path
 from nightjar.sources.files import read_csv, write_csv
 from nightjar.sources.tables import Tables
@@ -88,3 +90,92 @@ def monthly_employee_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_rank_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return marts.category_rank_by_month(t.order_headers, t.order_details, t.products)
+
+
+# ---------------------------------------------------------------- staging loads
+
+
+def _load_one(spark: SparkSession, source_dir: str, table: str, output_root: str | None) -> DataFrame:
+    """Insert-only load of one source table into a fresh staging store.
+
+    Foreign keys are checked against the source parent tables.
+    """
+    from nightjar.operators.loading import load_table
+
+    t = Tables(spark, source_dir)
+    store = StagingStore(spark, _root(spark, output_root, "staging"))
+    parents = {fk.parent: t[fk.parent] for fk in catalog.foreign_keys_of(table)}
+    load_table(spark, t[table], table, store.path(table), parents)
+    return store.table_or_empty(table)
+
+
+def load_regions(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "sales_regions", output_root)
+
+
+def load_territories(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "territories", output_root)
+
+
+def load_suppliers(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "suppliers", output_root)
+
+
+def load_shippers(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "shippers", output_root)
+
+
+def load_categories(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "categories", output_root)
+
+
+def load_products(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "products", output_root)
+
+
+def load_customers(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "customers", output_root)
+
+
+def load_employees(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "employees", output_root)
+
+
+def load_employee_territories(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    return _load_one(spark, source_dir, "employee_territories", output_root)
+
+
+def _feed_store(spark: SparkSession, source_dir: str, output_root: str | None, with_lines: bool) -> StagingStore:
+    """A fresh store with the parents staged and the order feed(s) loaded."""
+    t = Tables(spark, source_dir)
+    store = StagingStore(spark, _root(spark, output_root, "staging"))
+    parents = ["customers", "employees", "shippers"] + (["suppliers", "categories", "products"] if with_lines else [])
+    for name in parents:
+        t[name].write.mode("overwrite").parquet(store.path(name))
+    load_order_feed(store, t.order_headers)
+    if with_lines:
+        load_line_feed(store, t.order_details)
+    return store
+
+
+def load_orders(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Nightly order header loads for every extract date; returns the stored rows."""
+    return _feed_store(spark, source_dir, output_root, False).table_or_empty("order_headers")
+
+
+def load_order_details(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Nightly order line loads (after the header loads); returns the stored lines."""
+    return _feed_store(spark, source_dir, output_root, True).table_or_empty("order_details")
+
+
+def rejected_load_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract dates whose header or line batch the nightly load rejects, with the rules."""
+    t = Tables(spark, source_dir)
+    return rejected_batches(t.order_headers, t.order_details, t.customers, t.employees, t.shippers, t.products)
+
+
+def nightly_staging_load(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """All eleven loads of one night in parent-before-child order; rows per staged table."""
+    t = Tables(spark, source_dir)
+    store = StagingStore(spark, _root(spark, output_root, "staging"))
+    return staging.nightly_staging_load(store, {name: t[name] for name in catalog.LOAD_ORDER})

@@ -35,14 +35,23 @@ def create_session(master: str | None = None, app_name: str = "nightjar", conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, set up if needed."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    if not root and not current:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    if not current:
-        spark.sparkContext.setCheckpointDir(root)
-    return (root or current).rstrip("/")
+    """The shared checkpoint folder named by the session.
+
+    On a cluster ``spark.checkpoint.dir`` must name shared storage.  Only a
+    local-mode session without the setting (a single machine, as in tests) gets
+    a private temporary folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="nightjar-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
