@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import catalog
-from nightjar.plans import marts, staging
+from nightjar.plans import exports, marts, quality, staging, text
+from nightjar.plans.nightly import NightlyRun
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import scratch_path
 from nightjar.sources.files import read_csv, write_csv
@@ -179,3 +180,93 @@ def nightly_staging_load(spark: SparkSession, source_dir: str, output_root: str
     t = Tables(spark, source_dir)
     store = StagingStore(spark, _root(spark, output_root, "staging"))
     return staging.nightly_staging_load(store, {name: t[name] for name in catalog.LOAD_ORDER})
+
+
+# ---------------------------------------------------------------- exports and publish
+
+
+def _export(spark, source_dir, loader, table, output_root) -> DataFrame:
+    root = _root(spark, output_root, "export")
+    staged = loader(spark, source_dir, f"{root}/staging")
+    return exports.export_table(staged, table, f"{root}/output/{catalog.EXPORTS[table]}")
+
+
+def export_dim_suppliers(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The staged suppliers, unchanged, as dim_suppliers."""
+    return _export(spark, source_dir, load_suppliers, "suppliers", output_root)
+
+
+def export_dim_categories(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The staged categories, unchanged, as dim_categories."""
+    return _export(spark, source_dir, load_categories, "categories", output_root)
+
+
+def export_dim_products(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The staged products, unchanged, as dim_products."""
+    return _export(spark, source_dir, load_products, "products", output_root)
+
+
+def export_dim_employees(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The staged employees, unchanged, as dim_employees."""
+    return _export(spark, source_dir, load_employees, "employees", output_root)
+
+
+def export_dim_orders(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The staged order headers, unchanged, as dim_orders."""
+    return _export(spark, source_dir, load_orders, "order_headers", output_root)
+
+
+def export_fact_order_details(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The staged order lines, unchanged, as fact_order_details."""
+    return _export(spark, source_dir, load_order_details, "order_details", output_root)
+
+
+def nightly_elt_run(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Whole nightly run (loads, exports, marts, publish); one row per finished step."""
+    t = Tables(spark, source_dir)
+    run = NightlyRun(spark, _root(spark, output_root, "nightly"))
+    return run.run({name: t[name] for name in catalog.LOAD_ORDER})
+
+
+def publish_datamart(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Publish the six exports and three marts; row count per warehouse table."""
+    t = Tables(spark, source_dir)
+    run = NightlyRun(spark, _root(spark, output_root, "publish"))
+    run.run({name: t[name] for name in catalog.LOAD_ORDER})
+    return run.published_counts()
+
+
+def csv_round_trip(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Employees written as header CSV and read back by name under the declared schema."""
+    t = Tables(spark, source_dir)
+    path = f"{_root(spark, output_root, 'csv')}/employees"
+    write_csv(t.employees, path)
+    return read_csv(spark, path, catalog.struct_type("employees"))
+
+
+# ---------------------------------------------------------------- checks and text
+
+
+def _sources(spark: SparkSession, source_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    t = Tables(spark, source_dir)
+    return {n: t[n] for n in names}
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL or repeated keys of the nine keyed tables (headers per extract date)."""
+    return quality.primary_key_violations(_sources(spark, source_dir, quality.KEYED_TABLES))
+
+
+def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child key values without a parent, for the ten declared relationships."""
+    return quality.foreign_key_orphans(_sources(spark, source_dir, catalog.LOAD_ORDER))
+
+
+def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values per column of the eleven source tables."""
+    return quality.data_quality_profile(_sources(spark, source_dir, quality.PROFILED_TABLES))
+
+
+def word_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occurrences of every blank-separated token across all document texts."""
+    return text.word_count(Tables(spark, source_dir).documents)
