@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import catalog
-from nightjar.plans import exports, marts, quality, staging, text
+from nightjar.plans import exports, marts, quality, sales, staging, text
 from nightjar.plans.nightly import NightlyRun
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import scratch_path
@@ -270,3 +270,96 @@ def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Occurrences of every blank-separated token across all document texts."""
     return text.word_count(Tables(spark, source_dir).documents)
+
+
+# ---------------------------------------------------------------- sales reports
+
+
+def order_line_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue of every delivered order line, repeats included."""
+    return sales.order_line_revenue(Tables(spark, source_dir).order_details)
+
+
+def order_revenue_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, net revenue, freight and total per current order."""
+    t = Tables(spark, source_dir)
+    return sales.order_revenue_totals(t.order_headers, t.order_details)
+
+
+def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, customers, revenue and average order value per month."""
+    t = Tables(spark, source_dir)
+    return sales.monthly_kpis(t.order_headers, t.order_details)
+
+
+def monthly_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per month with the year-to-date running total."""
+    t = Tables(spark, source_dir)
+    return sales.monthly_running_revenue(t.order_headers, t.order_details)
+
+
+def category_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category and year with the previous year and growth."""
+    t = Tables(spark, source_dir)
+    return sales.category_yearly_growth(t.order_headers, t.order_details, t.products)
+
+
+def revenue_rollup_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by ship country and category with subtotals and grand total."""
+    t = Tables(spark, source_dir)
+    return sales.revenue_rollup_country_category(t.order_headers, t.order_details, t.products)
+
+
+def abc_product_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A/B/C class of every product by cumulative revenue share."""
+    t = Tables(spark, source_dir)
+    return sales.abc_product_classes(t.order_headers, t.order_details, t.products)
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five best-selling products per category, ties kept."""
+    t = Tables(spark, source_dir)
+    return sales.top_products_per_category(t.order_headers, t.order_details, t.products, t.categories)
+
+
+def supplier_country_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per supplier country and order year."""
+    t = Tables(spark, source_dir)
+    return sales.supplier_country_yearly_revenue(t.order_headers, t.order_details, t.products, t.suppliers)
+
+
+def discount_impact_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List revenue, net revenue and discount given per product."""
+    return sales.discount_impact_by_product(Tables(spark, source_dir).order_details)
+
+
+def price_deviation_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines charged more than 25% off the catalogue price."""
+    t = Tables(spark, source_dir)
+    return sales.price_deviation_lines(t.order_details, t.products)
+
+
+def freight_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight against net goods revenue per destination country."""
+    t = Tables(spark, source_dir)
+    return sales.freight_share_by_country(t.order_headers, t.order_details)
+
+
+WIDE_FACT_SCHEMA = (
+    "orderID bigint, orderDate date, month string, customerID string, customerName string, employeeID bigint, "
+    "employeeName string, productID bigint, productName string, categoryID bigint, categoryName string, "
+    "supplierID bigint, supplierName string, unitPrice decimal(18,4), quantity int, discount decimal(5,4), "
+    "gross_revenue decimal(38,6)"
+)
+
+
+def sales_wide_fact(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Denormalized line-level sales table, written partitioned by month and read back."""
+    t = Tables(spark, source_dir)
+    df = sales.sales_wide_fact(
+        t.order_headers, t.order_details, t.products, t.categories, t.suppliers, t.employees, t.customers
+    )
+    path = f"{_root(spark, output_root, 'wide')}/sales_wide_fact"
+    df.write.mode("overwrite").partitionBy("month").parquet(path)
+    back = spark.read.schema(WIDE_FACT_SCHEMA).option("basePath", path).parquet(path)
+    return back.select(*[c.split(" ")[0] for c in WIDE_FACT_SCHEMA.split(", ")])

@@ -1,3 +1,4 @@
+import math
 import os
 import tempfile
 from decimal import Decimal
@@ -42,26 +43,40 @@ def register_views(con, source_dir: str) -> None:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if v != v else round(v, 6)
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
-    if isinstance(v, list):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
+def _sort_key(row):
+    return repr(tuple("<float>" if isinstance(v, float) else v for v in row))
+
+
 def normalize_rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if a != a or b != b:
+            return a != a and b != b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def assert_same_rows(actual, expected):
     a, e = normalize_rows(actual), normalize_rows(expected)
-    if a != e:
-        sa, se = set(a), set(e)
+    same = len(a) == len(e) and all(
+        len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, e)
+    )
+    if not same:
+        sa, se = set(map(_sort_key, a)), set(map(_sort_key, e))
         raise AssertionError(
-            f"rows differ: {len(a)} vs {len(e)}; only actual {sorted(sa - se, key=repr)[:5]}; "
-            f"only expected {sorted(se - sa, key=repr)[:5]}"
+            f"rows differ: {len(a)} vs {len(e)}; only actual {sorted(sa - se)[:5]}; only expected {sorted(se - sa)[:5]}"
         )
