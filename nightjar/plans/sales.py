@@ -70,7 +70,7 @@ def monthly_kpis(headers: DataFrame, details: DataFrame) -> DataFrame:
         F.countDistinct("customerID").alias("customers"),
         F.sum("gross_revenue").cast(REVENUE).alias("gross_revenue"),
     )
-    return out.withColumn("avg_order_value", (F.col("gross_revenue") / F.col("orders")).cast("double"))
+    return out.withColumn("avg_order_value", F.col("gross_revenue").cast("double") / F.col("orders"))
 
 
 def _month_lines(headers: DataFrame, details: DataFrame, order_columns: list[str]) -> DataFrame:
@@ -121,7 +121,7 @@ def category_yearly_growth(headers, details, products) -> DataFrame:
     )
     growth = F.when(
         F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0) & F.col("gross_revenue").isNotNull(),
-        (F.col("gross_revenue") / F.col("prev_revenue")).cast("double") - 1.0,
+        F.col("gross_revenue").cast("double") / F.col("prev_revenue").cast("double") - 1.0,
     )
     return joined.select(
         "categoryID", F.col("order_year").cast("int").alias("order_year"), "gross_revenue", "prev_revenue", growth.alias("growth")
@@ -219,7 +219,7 @@ def price_deviation_lines(details: DataFrame, products: DataFrame, threshold: st
         "productID",
         "unitPrice",
         "catalogPrice",
-        (F.col("unitPrice") / F.col("catalogPrice")).cast("double").alias("price_ratio"),
+        (F.col("unitPrice").cast("double") / F.col("catalogPrice").cast("double")).alias("price_ratio"),
         "extracted_at",
         "copies",
     )
@@ -237,7 +237,7 @@ def freight_share_by_country(headers: DataFrame, details: DataFrame) -> DataFram
     )
     ratio = F.when(
         F.col("freight").isNotNull() & F.col("gross_revenue").isNotNull() & (F.col("gross_revenue") != 0),
-        (F.col("freight") / F.col("gross_revenue")).cast("double"),
+        F.col("freight").cast("double") / F.col("gross_revenue").cast("double"),
     )
     return out.select("shipCountry", "orders", F.col("freight").cast("decimal(28,4)").alias("freight"), "gross_revenue", ratio.alias("freight_ratio"))
 

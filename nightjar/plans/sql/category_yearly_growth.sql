@@ -5,5 +5,5 @@ WITH y AS (
   GROUP BY p.categoryID, year(ml.orderDate))
 SELECT a.categoryID, a.order_year, a.gross_revenue, b.gross_revenue AS prev_revenue,
        CASE WHEN b.gross_revenue IS NULL OR b.gross_revenue = 0 OR a.gross_revenue IS NULL THEN NULL
-            ELSE CAST(a.gross_revenue / b.gross_revenue AS DOUBLE) - 1 END AS growth
+            ELSE CAST(a.gross_revenue AS DOUBLE) / CAST(b.gross_revenue AS DOUBLE) - 1 END AS growth
 FROM y a LEFT JOIN y b ON a.categoryID IS NOT DISTINCT FROM b.categoryID AND b.order_year = a.order_year - 1

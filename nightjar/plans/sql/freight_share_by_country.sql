@@ -5,5 +5,5 @@ WITH per_order AS (
 SELECT shipCountry, count(*) AS orders, CAST(sum(freight) AS DECIMAL(28,4)) AS freight,
        CAST(sum(revenue) AS DECIMAL(38,6)) AS gross_revenue,
        CASE WHEN sum(freight) IS NULL OR sum(revenue) IS NULL OR sum(revenue) = 0 THEN NULL
-            ELSE CAST(sum(freight) / sum(revenue) AS DOUBLE) END AS freight_ratio
+            ELSE CAST(sum(freight) AS DOUBLE) / CAST(sum(revenue) AS DOUBLE) END AS freight_ratio
 FROM per_order GROUP BY shipCountry

@@ -5,5 +5,5 @@ WITH per_order AS (
   GROUP BY o.orderID, o.customerID, o.orderDate)
 SELECT month, count(*) AS orders, sum(n) AS lines, count(DISTINCT customerID) AS customers,
        CAST(sum(revenue) AS DECIMAL(38,6)) AS gross_revenue,
-       CAST(sum(revenue) / count(*) AS DOUBLE) AS avg_order_value
+       CAST(sum(revenue) AS DOUBLE) / count(*) AS avg_order_value
 FROM per_order GROUP BY month
