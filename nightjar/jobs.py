@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import catalog
-from nightjar.plans import exports, marts, quality, sales, staging, text
+from nightjar.plans import customers, exports, marts, orders, quality, sales, staging, text
 from nightjar.plans.nightly import NightlyRun
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import scratch_path
@@ -363,3 +363,99 @@ def sales_wide_fact(spark: SparkSession, source_dir: str, output_root: str | Non
     df.write.mode("overwrite").partitionBy("month").parquet(path)
     back = spark.read.schema(WIDE_FACT_SCHEMA).option("basePath", path).parquet(path)
     return back.select(*[c.split(" ")[0] for c in WIDE_FACT_SCHEMA.split(", ")])
+
+
+# ---------------------------------------------------------------- customer reports
+
+
+def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers that never placed an order."""
+    t = Tables(spark, source_dir)
+    return customers.customers_without_orders(t.customers, t.order_headers)
+
+
+def customer_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, first/last order date and lifetime revenue per customer."""
+    t = Tables(spark, source_dir)
+    return customers.customer_lifetime_revenue(t.customers, t.order_headers, t.order_details)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    t = Tables(spark, source_dir)
+    return customers.customer_rfm_scores(t.customers, t.order_headers, t.order_details)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly retention of first-order-month cohorts."""
+    return customers.customer_cohort_retention(Tables(spark, source_dir).order_headers)
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and largest gap between order dates of repeat customers."""
+    return customers.repeat_purchase_interval(Tables(spark, source_dir).order_headers)
+
+
+def customer_duplicate_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers registered more than once under different codes."""
+    return customers.customer_duplicate_candidates(Tables(spark, source_dir).customers)
+
+
+def ship_country_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders shipped outside the customer's registered country."""
+    t = Tables(spark, source_dir)
+    return customers.ship_country_mismatch(t.order_headers, t.customers)
+
+
+# ---------------------------------------------------------------- order reports
+
+
+def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders shipped after their required date."""
+    return orders.late_shipments(Tables(spark, source_dir).order_headers)
+
+
+def unshipped_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders per employee with their value."""
+    t = Tables(spark, source_dir)
+    return orders.unshipped_backlog(t.order_headers, t.order_details)
+
+
+def shipper_monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipping performance per shipper and order month."""
+    return orders.shipper_monthly_performance(Tables(spark, source_dir).order_headers)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header deliveries, new orders and lateness per extract date."""
+    return orders.late_arrival_report(Tables(spark, source_dir).order_headers)
+
+
+def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines delivered more than once."""
+    return orders.duplicate_line_report(Tables(spark, source_dir).order_details)
+
+
+def line_quantity_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose quantity a later extract corrected."""
+    return orders.line_quantity_corrections(Tables(spark, source_dir).order_details)
+
+
+def stored_load_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct whole-line load keys of the stored order lines."""
+    return orders.stored_load_keys(Tables(spark, source_dir).order_details)
+
+
+def order_version_history(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Version history of every order, written as a dataset and read back."""
+    history = orders.order_version_history(Tables(spark, source_dir).order_headers)
+    path = f"{_root(spark, output_root, 'history')}/order_version_history"
+    history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def orders_latest_merge(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Latest version of every order, merged into a table extract date by extract date."""
+    merged = staging.LatestOrderTable(spark, f"{_root(spark, output_root, 'latest')}/orders_latest")
+    merged.merge_pending(Tables(spark, source_dir).order_headers)
+    return merged.table()

@@ -22,6 +22,7 @@ from nightjar.functions import utc_date
 from nightjar.operators.feeds import plan_header_feed, plan_line_feed
 from nightjar.operators.loading import load_table, read_store
 from nightjar.operators.versions import expand_copies
+from nightjar.session import cut_lineage
 from nightjar.sources.tables import conform
 
 LOG_SCHEMA = "extract_date date, status string, rows bigint, reasons array<string>"
@@ -146,3 +147,61 @@ def rejected_batches(headers, details, customers, employees, shippers, products)
         .select(*cols)
         .unionByName(line_plan.report.withColumn("table_name", F.lit("order_details")).select(*cols))
     )
+
+
+class LatestOrderTable:
+    """An order table holding the latest delivered version of each order.
+
+    Extract dates are merged in ascending order: a new orderID is inserted, an
+    existing one replaced when the incoming row has a larger ``extracted_at``;
+    nothing is deleted.  The merge is an upsert whose result does not depend on
+    how the dates are grouped, so all pending dates are merged in one job.  The
+    merged dates are logged after each write, so a restart resumes at the first
+    unmerged date and re-merging a merged date changes nothing.  Each merge
+    writes a new generation folder and then records it, so a half-written
+    generation is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        return read_store(self.spark, f"{self.root}/_merge_log")
+
+    def merged_dates(self) -> DataFrame | None:
+        log = self._log()
+        return None if log is None else log.select("extract_date").distinct()
+
+    def _current_generation(self) -> str | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg(F.max("generation")).first()
+        return None if row[0] is None else f"{self.root}/gen={row[0]}"
+
+    def table(self) -> DataFrame:
+        path = self._current_generation()
+        if path is None:
+            return self.spark.createDataFrame([], catalog.struct_type("order_headers"))
+        return conform(self.spark.read.parquet(path), "order_headers")
+
+    def merge_pending(self, headers: DataFrame) -> int:
+        from nightjar.plans.orders import merge_latest
+
+        feed = conform(headers, "order_headers").withColumn("extract_date", utc_date("extracted_at"))
+        done = self.merged_dates()
+        if done is not None:
+            feed = feed.join(F.broadcast(done), "extract_date", "left_anti")
+        feed = cut_lineage(feed)
+        dates = feed.select("extract_date").distinct()
+        if dates.isEmpty():
+            return 0
+        current = self._current_generation()
+        base = None if current is None else conform(self.spark.read.parquet(current), "order_headers")
+        merged = merge_latest(base, feed.drop("extract_date"))
+        log = self._log()
+        generation = 1 if log is None else int(log.agg(F.max("generation")).first()[0]) + 1
+        merged.write.mode("overwrite").parquet(f"{self.root}/gen={generation}")
+        dates.withColumn("generation", F.lit(generation)).write.mode("append").parquet(f"{self.root}/_merge_log")
+        return generation
