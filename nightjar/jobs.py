@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import catalog
-from nightjar.plans import customers, exports, marts, orders, quality, sales, staging, text
+from nightjar.plans import (
+    approximate,
+    baskets,
+    customers,
+    exports,
+    marts,
+    orders,
+    organization,
+    quality,
+    sales,
+    staging,
+    text,
+)
 from nightjar.plans.nightly import NightlyRun
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import scratch_path
@@ -459,3 +471,72 @@ def orders_latest_merge(spark: SparkSession, source_dir: str, output_root: str |
     merged = staging.LatestOrderTable(spark, f"{_root(spark, output_root, 'latest')}/orders_latest")
     merged.merge_pending(Tables(spark, source_dir).order_headers)
     return merged.table()
+
+
+# ---------------------------------------------------------------- catalogue, territories, hierarchy
+
+
+def inventory_value_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products, discontinued products and stock value per supplier."""
+    t = Tables(spark, source_dir)
+    return organization.inventory_value_by_supplier(t.products, t.suppliers)
+
+
+def reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active products at or below their reorder level."""
+    return organization.reorder_alerts(Tables(spark, source_dir).products)
+
+
+def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue products on no order line."""
+    t = Tables(spark, source_dir)
+    return organization.products_never_sold(t.products, t.order_details)
+
+
+def territory_coverage_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Territories, assigned employees and uncovered territories per region."""
+    t = Tables(spark, source_dir)
+    return organization.territory_coverage_by_region(t.sales_regions, t.territories, t.employee_territories)
+
+
+def employee_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every direct and indirect manager of every employee."""
+    return organization.employee_reporting_chain(Tables(spark, source_dir).employees)
+
+
+def employee_team_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Own and whole-team revenue per employee."""
+    t = Tables(spark, source_dir)
+    return organization.employee_team_revenue(t.employees, t.order_headers, t.order_details)
+
+
+# ---------------------------------------------------------------- approximate reports and baskets
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct ordering customers per month."""
+    return approximate.approx_distinct_customers_monthly(Tables(spark, source_dir).order_headers)
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of line revenue per category."""
+    t = Tables(spark, source_dir)
+    return approximate.approx_line_revenue_quantiles(t.order_headers, t.order_details, t.products)
+
+
+def approx_top_products_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products carrying at least 1% of their month's order lines."""
+    t = Tables(spark, source_dir)
+    return approximate.approx_top_products_monthly(t.order_headers, t.order_details)
+
+
+def basket_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together, with support, confidence and lift."""
+    t = Tables(spark, source_dir)
+    return baskets.basket_product_pairs(t.order_headers, t.order_details)
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of one to three products appearing together in enough orders."""
+    t = Tables(spark, source_dir)
+    return baskets.frequent_product_sets(t.order_headers, t.order_details)

@@ -18,10 +18,17 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
+def _base_ctes() -> str:
+    """The shared common table expressions, without the WITH keyword."""
+    base = (SQL_DIR / "_base.sql").read_text()
+    return "\n".join(line for line in base.splitlines() if not line.startswith("--")).strip()
+
+
 def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text().strip()
-    base = (SQL_DIR / "_base.sql").read_text()
-    base = "\n".join(line for line in base.splitlines() if not line.startswith("--")).strip()
+    base = _base_ctes()
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {base},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {base},\n{body[4:].lstrip()}"
     return f"WITH {base}\n{body}"
