@@ -18,17 +18,21 @@ from nightjar.plans import (
     baskets,
     customers,
     exports,
+    forecast,
     marts,
     orders,
     organization,
     quality,
     sales,
+    segments,
     staging,
     text,
 )
 from nightjar.plans.nightly import NightlyRun
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import scratch_path
+from nightjar.streaming import feeds
+from nightjar.streaming.feeds import run_available
 from nightjar.sources.files import read_csv, write_csv
 from nightjar.sources.tables import Tables
 
@@ -540,3 +544,52 @@ def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sets of one to three products appearing together in enough orders."""
     t = Tables(spark, source_dir)
     return baskets.frequent_product_sets(t.order_headers, t.order_details)
+
+
+# ---------------------------------------------------------------- models
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six-month revenue forecast per category (trend plus month-of-year season)."""
+    t = Tables(spark, source_dir)
+    return forecast.monthly_revenue_forecast(t.order_headers, t.order_details, t.products)
+
+
+def customer_segments_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    """K-means segments of customers by recency, frequency and spend."""
+    t = Tables(spark, source_dir)
+    return segments.customer_segments(t.customers, t.order_headers, t.order_details)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _feed_glob(source_dir: str, table: str) -> str:
+    """A glob naming one table's parquet data; the file stream source watches a folder or pattern."""
+    return f"{source_dir.rstrip('/')}/{table}[.]parquet"
+
+
+def _stream_paths(spark: SparkSession, output_root: str | None, purpose: str) -> tuple[str, str]:
+    root = _root(spark, output_root, purpose)
+    return f"{root}/table", f"{root}/_checkpoint"
+
+
+def stream_order_lines_ingest(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream the line feed into the staging line table with whole-line dedup across extracts."""
+    sink_path, checkpoint = _stream_paths(spark, output_root, "stream-lines")
+    run_available(feeds.ingest_order_lines(spark, _feed_glob(source_dir, "order_details"), sink_path, checkpoint))
+    return feeds.order_lines_sink(spark, sink_path).table(catalog.columns("order_details"))
+
+
+def stream_first_order_versions(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream the header feed keeping the first delivered version of each order."""
+    sink_path, checkpoint = _stream_paths(spark, output_root, "stream-first")
+    run_available(feeds.stream_first_versions(spark, _feed_glob(source_dir, "order_headers"), sink_path, checkpoint))
+    return feeds.first_versions_sink(spark, sink_path).table(catalog.columns("order_headers"))
+
+
+def stream_daily_extract_revenue(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Streaming tally of lines and net revenue per UTC extract day."""
+    sink_path, checkpoint = _stream_paths(spark, output_root, "stream-daily")
+    run_available(feeds.stream_daily_revenue(spark, _feed_glob(source_dir, "order_details"), sink_path, checkpoint))
+    return feeds.daily_revenue_sink(spark, sink_path).table()
