@@ -30,10 +30,12 @@ def prefix_sum(
     ``order`` must be a total order (end it with a unique key) so that "earlier"
     is well defined.  NULL values count as 0.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Partition ids are fixed by a reliable checkpoint, so both uses below see
-    # the same assignment even if a stage is recomputed.
-    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    # Without an explicit count adaptive execution sizes the range partitions;
+    # coalescing merges neighbouring ranges, so partition ids stay in order.
+    # The ids are then materialized, so both uses below see the same assignment
+    # even if a stage is recomputed.
+    by_range = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = cut_lineage(by_range.withColumn("_part", F.spark_partition_id()))
     v = F.coalesce(F.col(value), F.lit(0))
     local_w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_before", F.coalesce(F.sum(v).over(local_w), F.lit(0)))

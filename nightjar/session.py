@@ -60,7 +60,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df):
-    """Reliable checkpoint into the shared folder; survives executor loss."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as parquet in the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) like a reliable ``checkpoint()``, but computes the
+    plan once - ``checkpoint()`` runs it a second time to write it unless it is
+    cached - and the read-back is columnar, so later filters and projections
+    push down into the scan.
+    """
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
