@@ -88,18 +88,20 @@ class EarliestRowsSink:
         buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
         stored = self._stored()
         if stored is not None and buckets:
-            near = stored.where(F.col("_bucket").isin(buckets))
+            # A replayed batch ignores whatever it wrote before it was interrupted.
+            near = stored.where(F.col("_bucket").isin(buckets) & (F.col("_batch") != batch_id))
             smin = near.groupBy(*self.key).agg(F.min("_o").alias("_smin"))
             joined = rows.join(smin, self._null_safe(rows, smin), "left").drop(*[smin[k] for k in self.key])
             if self.keep_ties:
                 keep = F.col("_smin").isNull() | (F.col("_o") <= F.col("_smin"))
             else:
                 keep = F.col("_smin").isNull() | (F.col("_o") < F.col("_smin"))
+            # Both results are materialized before any stored partition is rewritten.
             earlier = joined.where(F.col("_smin").isNotNull() & (F.col("_o") < F.col("_smin")))
-            superseded = earlier.select(*self.key, F.col("_o").alias("_new_min")).distinct()
+            superseded = cut_lineage(earlier.select(*self.key, F.col("_o").alias("_new_min")).distinct())
+            rows = cut_lineage(joined.where(keep).drop("_smin"))
             if not superseded.isEmpty():
                 self._remove_superseded(near, superseded)
-            rows = joined.where(keep).drop("_smin")
         (
             rows.withColumn("_batch", F.lit(batch_id))
             .write.mode("overwrite")
