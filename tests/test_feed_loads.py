@@ -65,7 +65,7 @@ def sequential_loads(src: str):
     return order_rows, line_rows, rejected
 
 
-@pytest.mark.parametrize("sf", ["sf0.001"])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_feed_loads_match_sequential_loop(spark, sf):
     src = sf_dir(sf)
     order_rows, line_rows, rejected = sequential_loads(src)
