@@ -19,7 +19,8 @@ Instead the whole run is computed at once, with the same result:
   "is this orderID already stored", and rejecting an earlier batch can only
   make later batches fail, never pass.  So the rejected set is the least fixed
   point of a monotone step, reached by iterating from "nothing rejected"; each
-  round is one distributed job over per-(orderID, date) summaries, and the
+  round is one distributed job (a window per order over per-(orderID, date)
+  summaries, the rejected dates passed as a literal set), and the
   number of rounds is the longest chain of batches that depend on each other
   (a handful in practice).  The rejected dates are a set of calendar days, so
   their size is bounded by the length of the feed, not by its volume.
@@ -37,7 +38,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightjar.catalog import LINE_KEY
@@ -53,6 +54,7 @@ class FeedLoadPlan:
     stored: DataFrame  # rows to append, with extract_date (and copies for lines)
     report: DataFrame  # extract_date, rows, reasons of rejected batches
     rejected_rows: DataFrame  # remaining rows of rejected batches, for inspection
+    stored_counts: DataFrame  # extract_date, rows stored from that date
 
 
 def _flag_missing(rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
@@ -72,10 +74,6 @@ def _reasons(rows: DataFrame, rules: list[str]) -> DataFrame:
     return exploded.groupBy("extract_date").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
 
 
-def _dates_frame(spark: SparkSession, dates: list) -> DataFrame:
-    return spark.createDataFrame([(d,) for d in dates], "extract_date date")
-
-
 def plan_header_feed(
     headers: DataFrame,
     customers: DataFrame,
@@ -88,13 +86,13 @@ def plan_header_feed(
 
     ``stored_ids`` holds orderIDs stored by earlier runs (empty store if None).
     """
-    spark = headers.sparkSession
     rows = headers.withColumn("extract_date", utc_date("extracted_at"))
     if stored_ids is not None:
         rows = rows.join(stored_ids.select("orderID").where(F.col("orderID").isNotNull()).distinct(), "orderID", "left_anti")
     rows = _flag_missing(rows, "customerID", customers, "customerID", "unknown_customer")
     rows = _flag_missing(rows, "employeeID", employees, "employeeID", "unknown_employee")
     rows = _flag_missing(rows, "shipVia", shippers, "shipperID", "unknown_shipper")
+    rows = cut_lineage(rows)
 
     per_order_date = (
         rows.groupBy("orderID", "extract_date")
@@ -110,34 +108,37 @@ def plan_header_feed(
     )
     per_order_date = cut_lineage(per_order_date)
 
-    def remaining_given(rejected: DataFrame) -> DataFrame:
-        accepted = per_order_date.join(F.broadcast(rejected), "extract_date", "left_anti")
-        first_stored = (
-            accepted.where(F.col("orderID").isNotNull())
-            .groupBy("orderID")
-            .agg(F.min("extract_date").alias("stored_on"))
-        )
-        return per_order_date.join(first_stored, "orderID", "left").where(
-            F.col("stored_on").isNull() | (F.col("stored_on") >= F.col("extract_date"))
+    by_order = Window.partitionBy("orderID")
+
+    def remaining_given(rejected_dates: list) -> DataFrame:
+        """(orderID, date) summaries still in their batch if exactly ``rejected_dates`` are rejected.
+
+        An order is stored on its first accepted date; on later dates its rows
+        are dropped.  One window over the orders per round.
+        """
+        rejected = F.col("extract_date").isin(rejected_dates) if rejected_dates else F.lit(False)
+        stored_on = F.min(F.when(~rejected & F.col("orderID").isNotNull(), F.col("extract_date"))).over(by_order)
+        return (
+            per_order_date.withColumn("stored_on", stored_on)
+            .withColumn("rejected", rejected)
+            .where(F.col("stored_on").isNull() | (F.col("stored_on") >= F.col("extract_date")))
         )
 
     rejected_dates: list = []
-    rejected = _dates_frame(spark, rejected_dates)
     for _ in range(max_rounds):
-        found = remaining_given(rejected).where("bad").select("extract_date").distinct()
+        found = remaining_given(rejected_dates).where("bad").select("extract_date").distinct()
         dates = sorted(r[0] for r in found.collect())
         if len(dates) == len(rejected_dates):
             break
         rejected_dates = dates
-        rejected = _dates_frame(spark, rejected_dates)
 
-    remaining = remaining_given(rejected).withColumn(
-        "rejected", F.col("extract_date").isin(rejected_dates) if rejected_dates else F.lit(False)
-    )
-    remaining = cut_lineage(remaining)
+    remaining = cut_lineage(remaining_given(rejected_dates))
     stored_pairs = remaining.where(~F.col("rejected") & (F.col("stored_on") == F.col("extract_date"))).select(
-        "orderID", "extract_date"
+        "orderID", "extract_date", "n"
     )
+    # An accepted batch holds each of its orders exactly once.
+    stored_counts = stored_pairs.groupBy("extract_date").agg(F.sum("n").alias("rows"))
+    stored_pairs = stored_pairs.drop("n")
     stored = rows.join(stored_pairs, ["orderID", "extract_date"], "left_semi").drop(*HEADER_RULES[2:])
     bad_batches = remaining.where("rejected")
     report = (
@@ -153,7 +154,7 @@ def plan_header_feed(
         rejected_rows = rejected_rows.unionByName(
             rows.where(F.col("orderID").isNull() & F.col("extract_date").isin(rejected_dates)).drop(*HEADER_RULES[2:])
         )
-    return FeedLoadPlan(stored=stored, report=report, rejected_rows=rejected_rows)
+    return FeedLoadPlan(stored=stored, report=report, rejected_rows=rejected_rows, stored_counts=stored_counts)
 
 
 def plan_line_feed(
@@ -190,7 +191,7 @@ def plan_line_feed(
     is_rejected = F.col("extract_date").isin(rejected_dates) if rejected_dates else F.lit(False)
     w = Window.partitionBy(*LINE_KEY)
     first_accepted = F.min(F.when(~is_rejected, F.col("extract_date"))).over(w)
-    rows = rows.withColumn("rejected", is_rejected).withColumn("first_accepted", first_accepted)
+    rows = cut_lineage(rows.withColumn("rejected", is_rejected).withColumn("first_accepted", first_accepted))
     stored = rows.where(~F.col("rejected") & (F.col("extract_date") == F.col("first_accepted")))
     remaining = rows.where(
         F.col("rejected") & (F.col("first_accepted").isNull() | (F.col("first_accepted") >= F.col("extract_date")))
@@ -200,5 +201,8 @@ def plan_line_feed(
         .agg(F.sum("copies").alias("rows"))
         .join(_reasons(remaining, LINE_RULES), "extract_date", "left")
     )
+    stored_counts = stored.groupBy("extract_date").agg(F.sum("copies").alias("rows"))
     drop = ["unknown_order", "unknown_product", "bad", "rejected", "first_accepted"]
-    return FeedLoadPlan(stored=stored.drop(*drop), report=report, rejected_rows=remaining.drop(*drop))
+    return FeedLoadPlan(
+        stored=stored.drop(*drop), report=report, rejected_rows=remaining.drop(*drop), stored_counts=stored_counts
+    )

@@ -63,19 +63,17 @@ def orphan_counts(df: DataFrame, column: str, parent: DataFrame, parent_column:
 
 
 def batch_violations(batch: DataFrame, table: str, parents: dict[str, DataFrame]) -> dict[str, int]:
-    """Violated rules of a batch as {rule: count}; one small Spark job."""
+    """Violated rules of a batch as {rule: count}, plus its row count under ``"rows"``; one Spark job."""
     spec = catalog.spec(table)
-    parts = []
+    parts = [batch.agg(F.count(F.lit(1)).alias("violations")).select(F.lit("rows").alias("rule"), "violations")]
     if spec.primary_key:
         parts.append(key_violation_counts(batch, list(spec.load_key)))
     for fk in catalog.foreign_keys_of(table):
         if fk.parent not in parents:
             raise ValueError(f"{table}: parent table {fk.parent} is needed to check {fk.name}")
         parts.append(orphan_counts(batch, fk.column, parents[fk.parent], fk.parent_column, fk.name))
-    if not parts:
-        return {}
     summary = reduce(DataFrame.unionByName, parts)
-    return {r["rule"]: int(r["violations"]) for r in summary.collect() if r["violations"]}
+    return {r["rule"]: int(r["violations"]) for r in summary.collect() if r["violations"] or r["rule"] == "rows"}
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
@@ -108,9 +106,9 @@ def load_table(
     stored = read_store(spark, store_path)
     new = drop_stored(rows, stored, key)
     violations = batch_violations(new, table, parents or {})
+    count = violations.pop("rows")
     if violations:
         raise LoadRejected(table, violations)
-    count = new.count()
     if count:
         new.write.mode("append").parquet(store_path)
     return count

@@ -14,15 +14,17 @@ order feeds are loaded one batch per extract date (see ``operators.feeds``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import catalog
 from nightjar.functions import utc_date
-from nightjar.operators.feeds import plan_header_feed, plan_line_feed
+from nightjar.operators.feeds import FeedLoadPlan, plan_header_feed, plan_line_feed
 from nightjar.operators.loading import load_table, read_store
 from nightjar.operators.versions import expand_copies
-from nightjar.session import cut_lineage
+from nightjar.session import cut_lineage, run_concurrently
 from nightjar.sources.tables import conform
 
 LOG_SCHEMA = "extract_date date, status string, rows bigint, reasons array<string>"
@@ -57,6 +59,14 @@ class StagingStore:
             f"{self.root}/_load_log/{table}"
         )
 
+    def row_counts(self, tables: list[str]) -> DataFrame:
+        """(table_name, stored_rows) for the given staging tables, counted in one job."""
+        parts = [
+            self.table_or_empty(t).agg(F.count(F.lit(1)).alias("stored_rows")).select(F.lit(t).alias("table_name"), "stored_rows")
+            for t in tables
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
     def keep_rejected(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.root}/_rejected/{table}")
 
@@ -74,14 +84,14 @@ def _pending(feed: DataFrame, store: StagingStore, table: str) -> DataFrame:
     return feed.join(F.broadcast(done), utc_date(feed["extracted_at"]) == done["extract_date"], "left_anti")
 
 
-def _log_entries(plan_stored: DataFrame, report: DataFrame, rows_col: str | None) -> DataFrame:
-    counts = F.sum(rows_col) if rows_col else F.count(F.lit(1))
-    accepted = (
-        plan_stored.groupBy("extract_date")
-        .agg(counts.cast("bigint").alias("rows"))
-        .select("extract_date", F.lit("stored").alias("status"), "rows", F.lit(None).cast("array<string>").alias("reasons"))
+def _log_entries(plan: FeedLoadPlan) -> DataFrame:
+    accepted = plan.stored_counts.select(
+        "extract_date",
+        F.lit("stored").alias("status"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.lit(None).cast("array<string>").alias("reasons"),
     )
-    rejected = report.select("extract_date", F.lit("rejected").alias("status"), F.col("rows").cast("bigint"), "reasons")
+    rejected = plan.report.select("extract_date", F.lit("rejected").alias("status"), F.col("rows").cast("bigint"), "reasons")
     return accepted.unionByName(rejected)
 
 
@@ -96,7 +106,7 @@ def load_order_feed(store: StagingStore, headers: DataFrame) -> DataFrame:
         store.table_or_empty("shippers"),
         stored_ids=stored,
     )
-    entries = _log_entries(plan.stored, plan.report, None)
+    entries = _log_entries(plan)
     plan.stored.select(*catalog.columns("order_headers")).write.mode("append").parquet(store.path("order_headers"))
     store.keep_rejected("order_headers", plan.rejected_rows.select(*catalog.columns("order_headers")))
     store.append_log("order_headers", entries)
@@ -108,7 +118,7 @@ def load_line_feed(store: StagingStore, details: DataFrame) -> DataFrame:
     feed = _pending(conform(details, "order_details"), store, "order_details")
     orders = store.table_or_empty("order_headers").select("orderID", utc_date("extracted_at").alias("stored_on"))
     plan = plan_line_feed(feed, orders, store.table_or_empty("products"), stored_lines=store.table("order_details"))
-    entries = _log_entries(plan.stored, plan.report, "copies")
+    entries = _log_entries(plan)
     cols = catalog.columns("order_details")
     expand_copies(plan.stored.select(*cols, "copies")).write.mode("append").parquet(store.path("order_details"))
     store.keep_rejected("order_details", expand_copies(plan.rejected_rows.select(*cols, "copies")))
@@ -116,24 +126,38 @@ def load_line_feed(store: StagingStore, details: DataFrame) -> DataFrame:
     return plan.report
 
 
-def nightly_staging_load(store: StagingStore, sources: dict[str, DataFrame]) -> DataFrame:
+def load_levels() -> list[list[str]]:
+    """Tables grouped so that every table comes after all of its parents."""
+    levels, placed = [], set()
+    remaining = list(catalog.LOAD_ORDER)
+    while remaining:
+        ready = [t for t in remaining if all(fk.parent in placed for fk in catalog.foreign_keys_of(t) if fk.parent != t)]
+        levels.append(ready)
+        placed.update(ready)
+        remaining = [t for t in remaining if t not in ready]
+    return levels
+
+
+def nightly_staging_load(store: StagingStore, sources: dict[str, DataFrame], max_workers: int = 4) -> DataFrame:
     """Load all eleven tables, parents before children.
 
-    Returns one row per table: ``table_name, stored_rows`` (rows held by the
-    staging table afterwards).  A rejected reference batch raises; rejected
-    feed batches are reported in the load log and kept aside.
+    Tables whose parents are all loaded are loaded side by side.  Returns one
+    row per table: ``table_name, stored_rows`` (rows held by the staging table
+    afterwards).  A rejected reference batch raises; rejected feed batches are
+    reported in the load log and kept aside.
     """
-    for table in catalog.LOAD_ORDER:
+
+    def load(table: str):
         batch = sources[table]
         if table == "order_headers":
-            load_order_feed(store, batch)
-        elif table == "order_details":
-            load_line_feed(store, batch)
-        else:
-            load_reference_table(store, table, batch)
-    spark = store.spark
-    counts = [(t, store.table_or_empty(t).count()) for t in catalog.LOAD_ORDER]
-    return spark.createDataFrame(counts, "table_name string, stored_rows bigint")
+            return load_order_feed(store, batch)
+        if table == "order_details":
+            return load_line_feed(store, batch)
+        return load_reference_table(store, table, batch)
+
+    for level in load_levels():
+        run_concurrently({t: (lambda t=t: load(t)) for t in level}, max_workers)
+    return store.row_counts(catalog.LOAD_ORDER)
 
 
 def rejected_batches(headers, details, customers, employees, shippers, products) -> DataFrame:

@@ -71,3 +71,29 @@ def cut_lineage(df):
     path = scratch_path(df.sparkSession, "stage")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from several threads and wait for all.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small independent steps (loads of unrelated tables, exports) share the
+    cluster instead of queueing.  Every task runs to the end; if any failed,
+    one error naming all failures is raised afterwards.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    results, failures = {}, {}
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:
+                failures[name] = exc
+    if len(failures) == 1:
+        raise next(iter(failures.values()))
+    if failures:
+        first = next(iter(failures.values()))
+        raise RuntimeError(f"failed: {sorted(failures)}: {first}") from first
+    return results
