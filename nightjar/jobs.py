@@ -593,3 +593,12 @@ def stream_daily_extract_revenue(spark: SparkSession, source_dir: str, output_ro
     sink_path, checkpoint = _stream_paths(spark, output_root, "stream-daily")
     run_available(feeds.stream_daily_revenue(spark, _feed_glob(source_dir, "order_details"), sink_path, checkpoint))
     return feeds.daily_revenue_sink(spark, sink_path).table()
+
+
+def nightly_load_audit(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Per feed table and extract date: whether the night's load stored or rejected the batch,
+    how many rows it stored or held, and the failed rules."""
+    t = Tables(spark, source_dir)
+    store = StagingStore(spark, _root(spark, output_root, "staging"))
+    staging.nightly_staging_load(store, {name: t[name] for name in catalog.LOAD_ORDER})
+    return store.load_audit()

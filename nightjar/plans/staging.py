@@ -67,6 +67,17 @@ class StagingStore:
         ]
         return reduce(DataFrame.unionByName, parts)
 
+    def load_audit(self) -> DataFrame:
+        """The load log of both feeds: (table_name, extract_date, status, rows, reasons)."""
+        parts = []
+        for table in ("order_headers", "order_details"):
+            log = self.log(table)
+            if log is not None:
+                parts.append(log.select(F.lit(table).alias("table_name"), "extract_date", "status", "rows", "reasons"))
+        if not parts:
+            return self.spark.createDataFrame([], "table_name string, " + LOG_SCHEMA)
+        return reduce(DataFrame.unionByName, parts)
+
     def keep_rejected(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.root}/_rejected/{table}")
 
