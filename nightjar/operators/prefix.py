@@ -50,16 +50,29 @@ def prefix_sum(
     return out.withColumn(before, F.col("_offset") + F.col("_local_before")).drop("_part", "_offset", "_local_before")
 
 
-def count_strictly_below(df: DataFrame, measure: str, name: str, ascending: bool = True) -> DataFrame:
+def count_strictly_below(
+    df: DataFrame, measure: str, name: str, ascending: bool = True, few_values: bool = False
+) -> DataFrame:
     """Add ``name`` = number of rows whose ``measure`` is strictly smaller
     (``ascending``) or strictly larger (not ``ascending``), plus ``_n`` = all rows
     with a non-NULL measure.
 
-    Rows are first counted per distinct measure value (map-side combine), so
-    the prefix sum runs over distinct values only.
+    Rows are first counted per distinct measure value (map-side combine).  With
+    ``few_values`` the caller guarantees a small number of distinct values (a
+    day count bounded by the calendar, an order count whose distinct values
+    are at most sqrt(2 * orders)); their running total is then one small window
+    instead of a distributed prefix sum.
     """
     counts = df.where(F.col(measure).isNotNull()).groupBy(measure).agg(F.count(F.lit(1)).alias("_k"))
     key = F.col(measure).asc() if ascending else F.col(measure).desc()
+    if few_values:
+        before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        summed = counts.select(
+            measure,
+            F.coalesce(F.sum("_k").over(before), F.lit(0)).alias(name),
+            F.sum("_k").over(Window.partitionBy()).alias("_n"),
+        )
+        return df.join(F.broadcast(summed), measure, "left")
     summed = prefix_sum(counts, [key], "_k", before=name, total="_n").drop("_k")
     return df.join(summed, measure, "left")
 

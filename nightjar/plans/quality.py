@@ -107,23 +107,17 @@ def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
         F.count("value").alias("distinct_values"),
     )
-    # Every declared column gets a row, also for an empty table.
+    # Every declared column gets a row, also for an empty table.  Every column
+    # of a table counts all its rows, so the row count comes from the same
+    # aggregate instead of another scan.
     spark = cells.sparkSession
     layout = spark.createDataFrame(
         [(name, c) for name in PROFILED_TABLES for c in tables[name].columns], "table_name string, column_name string"
     )
-    rows = reduce(
-        DataFrame.unionByName,
-        [tables[name].agg(F.count(F.lit(1)).alias("table_rows")).withColumn("table_name", F.lit(name)) for name in PROFILED_TABLES],
-    )
-    return (
-        layout.join(counted, ["table_name", "column_name"], "left")
-        .join(rows, "table_name", "left")
-        .select(
-            "table_name",
-            "column_name",
-            F.col("table_rows").alias("rows"),
-            F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
-            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-        )
+    return layout.join(counted, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
     )
