@@ -376,7 +376,10 @@ def sales_wide_fact(spark: SparkSession, source_dir: str, output_root: str | Non
         t.order_headers, t.order_details, t.products, t.categories, t.suppliers, t.employees, t.customers
     )
     path = f"{_root(spark, output_root, 'wide')}/sales_wide_fact"
-    df.write.mode("overwrite").partitionBy("month").parquet(path)
+    # Rebalancing by month lets adaptive execution group each month's rows into
+    # right-sized tasks (splitting big months), so every month gets a few large
+    # files instead of one small file per task.
+    df.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
     back = spark.read.schema(WIDE_FACT_SCHEMA).option("basePath", path).parquet(path)
     return back.select(*[c.split(" ")[0] for c in WIDE_FACT_SCHEMA.split(", ")])
 

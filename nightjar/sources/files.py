@@ -57,6 +57,38 @@ def _cast_text(col, dtype: T.DataType):
     return col.cast(dtype)
 
 
+# Text that source CSV files use for a missing value (the usual markers of
+# spreadsheet and dataframe exports).
+MISSING_MARKERS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                   "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
+def read_source_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str, missing: list[str] | None = None
+) -> DataFrame:
+    """Read a header CSV source file under a declared schema.
+
+    Every column is read as text, so digit-only keys keep their leading zeros
+    (``01581`` stays ``01581`` in a string column); missing-value markers
+    become NULL; then each column is cast to its declared type by name, and a
+    value that does not fit raises instead of becoming NULL.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    markers = MISSING_MARKERS if missing is None else missing
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "false").csv(path)
+    header = {c.lower(): c for c in raw.columns}
+    missing_cols = [f.name for f in schema.fields if f.name.lower() not in header]
+    if missing_cols:
+        raise ValueError(f"{path}: header lacks columns {missing_cols}")
+    cols = []
+    for f in schema.fields:
+        text = F.col(f"`{header[f.name.lower()]}`")
+        text = F.when(text.isin(markers), F.lit(None).cast("string")).otherwise(text)
+        cols.append(_cast_text(text, f.dataType).alias(f.name))
+    return raw.select(*cols)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:

@@ -34,3 +34,24 @@ def test_timestamps_keep_microseconds(spark):
     write_csv(df, path)
     back = read_csv(spark, path, catalog.struct_type("order_details")).first()
     assert back.extracted_at == df.first().extracted_at
+
+
+def test_source_csv_keeps_text_keys_and_maps_missing_markers(spark, tmp_path):
+    from nightjar.sources.files import read_source_csv
+
+    # Made-up source file: columns in another order, a NULL marker and a leading-zero key.
+    (tmp_path / "territories.csv").write_text(
+        "regionID,territoryID,territoryDescription\n1,01581,Westboro\nNULL,02116,\"Boston, MA\"\n",
+        encoding="utf-8",
+    )
+    df = read_source_csv(spark, str(tmp_path / "territories.csv"), catalog.struct_type("territories"))
+    assert sorted(tuple(r) for r in df.collect()) == [("01581", "Westboro", 1), ("02116", "Boston, MA", None)]
+
+
+def test_source_csv_rejects_values_that_do_not_fit(spark, tmp_path):
+    import pytest
+    from nightjar.sources.files import read_source_csv
+
+    (tmp_path / "regions.csv").write_text("regionID,regionDescription\n2.5,North\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_source_csv(spark, str(tmp_path / "regions.csv"), catalog.struct_type("sales_regions")).collect()
