@@ -163,15 +163,13 @@ def load_employee_territories(spark: SparkSession, source_dir: str, output_root:
 
 
 def _feed_store(spark: SparkSession, source_dir: str, output_root: str | None, with_lines: bool) -> StagingStore:
-    """A fresh store with the parents staged and the order feed(s) loaded."""
+    """A fresh store with the order feed(s) loaded; foreign keys checked against the source parents."""
     t = Tables(spark, source_dir)
     store = StagingStore(spark, _root(spark, output_root, "staging"))
-    parents = ["customers", "employees", "shippers"] + (["suppliers", "categories", "products"] if with_lines else [])
-    for name in parents:
-        t[name].write.mode("overwrite").parquet(store.path(name))
-    load_order_feed(store, t.order_headers)
+    parents = {name: t[name] for name in ("customers", "employees", "shippers", "products")}
+    load_order_feed(store, t.order_headers, parents)
     if with_lines:
-        load_line_feed(store, t.order_details)
+        load_line_feed(store, t.order_details, parents)
     return store
 
 

@@ -89,13 +89,14 @@ def plan_header_feed(
     rows = headers.withColumn("extract_date", utc_date("extracted_at"))
     if stored_ids is not None:
         rows = rows.join(stored_ids.select("orderID").where(F.col("orderID").isNotNull()).distinct(), "orderID", "left_anti")
-    rows = _flag_missing(rows, "customerID", customers, "customerID", "unknown_customer")
-    rows = _flag_missing(rows, "employeeID", employees, "employeeID", "unknown_employee")
-    rows = _flag_missing(rows, "shipVia", shippers, "shipperID", "unknown_shipper")
-    rows = cut_lineage(rows)
+    # The parent lookups only feed the per-(order, date) summary; the rows
+    # themselves are taken again from the feed once their batch is decided.
+    flagged = _flag_missing(rows, "customerID", customers, "customerID", "unknown_customer")
+    flagged = _flag_missing(flagged, "employeeID", employees, "employeeID", "unknown_employee")
+    flagged = _flag_missing(flagged, "shipVia", shippers, "shipperID", "unknown_shipper")
 
     per_order_date = (
-        rows.groupBy("orderID", "extract_date")
+        flagged.groupBy("orderID", "extract_date")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.max("unknown_customer").alias("unknown_customer"),
@@ -139,20 +140,18 @@ def plan_header_feed(
     # An accepted batch holds each of its orders exactly once.
     stored_counts = stored_pairs.groupBy("extract_date").agg(F.sum("n").alias("rows"))
     stored_pairs = stored_pairs.drop("n")
-    stored = rows.join(stored_pairs, ["orderID", "extract_date"], "left_semi").drop(*HEADER_RULES[2:])
+    stored = rows.join(stored_pairs, ["orderID", "extract_date"], "left_semi")
     bad_batches = remaining.where("rejected")
     report = (
         bad_batches.groupBy("extract_date")
         .agg(F.sum("n").alias("rows"))
         .join(_reasons(bad_batches.where("bad"), HEADER_RULES), "extract_date", "left")
     )
-    rejected_rows = rows.join(
-        bad_batches.select("orderID", "extract_date"), ["orderID", "extract_date"], "left_semi"
-    ).drop(*HEADER_RULES[2:])
+    rejected_rows = rows.join(bad_batches.select("orderID", "extract_date"), ["orderID", "extract_date"], "left_semi")
     # NULL orderIDs never match an equi-join; keep them in the inspection output.
     if rejected_dates:
         rejected_rows = rejected_rows.unionByName(
-            rows.where(F.col("orderID").isNull() & F.col("extract_date").isin(rejected_dates)).drop(*HEADER_RULES[2:])
+            rows.where(F.col("orderID").isNull() & F.col("extract_date").isin(rejected_dates))
         )
     return FeedLoadPlan(stored=stored, report=report, rejected_rows=rejected_rows, stored_counts=stored_counts)
 

@@ -106,15 +106,25 @@ def _log_entries(plan: FeedLoadPlan) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
-def load_order_feed(store: StagingStore, headers: DataFrame) -> DataFrame:
-    """Load every pending extract date of the order header feed; returns the rejection report."""
+def _parent(store: StagingStore, parents: dict[str, DataFrame] | None, table: str) -> DataFrame:
+    if parents is not None and table in parents:
+        return parents[table]
+    return store.table_or_empty(table)
+
+
+def load_order_feed(store: StagingStore, headers: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Load every pending extract date of the order header feed; returns the rejection report.
+
+    Foreign keys are checked against the staged customers, employees and
+    shippers, or against ``parents`` when given.
+    """
     feed = _pending(conform(headers, "order_headers"), store, "order_headers")
     stored = store.table("order_headers")
     plan = plan_header_feed(
         feed,
-        store.table_or_empty("customers"),
-        store.table_or_empty("employees"),
-        store.table_or_empty("shippers"),
+        _parent(store, parents, "customers"),
+        _parent(store, parents, "employees"),
+        _parent(store, parents, "shippers"),
         stored_ids=stored,
     )
     entries = _log_entries(plan)
@@ -124,11 +134,16 @@ def load_order_feed(store: StagingStore, headers: DataFrame) -> DataFrame:
     return plan.report
 
 
-def load_line_feed(store: StagingStore, details: DataFrame) -> DataFrame:
-    """Load every pending extract date of the order line feed (headers first)."""
+def load_line_feed(store: StagingStore, details: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Load every pending extract date of the order line feed (headers first).
+
+    Orders are checked against the staged order headers; products against the
+    staged products, or ``parents`` when given.
+    """
     feed = _pending(conform(details, "order_details"), store, "order_details")
     orders = store.table_or_empty("order_headers").select("orderID", utc_date("extracted_at").alias("stored_on"))
-    plan = plan_line_feed(feed, orders, store.table_or_empty("products"), stored_lines=store.table("order_details"))
+    products = _parent(store, parents, "products")
+    plan = plan_line_feed(feed, orders, products, stored_lines=store.table("order_details"))
     entries = _log_entries(plan)
     cols = catalog.columns("order_details")
     expand_copies(plan.stored.select(*cols, "copies")).write.mode("append").parquet(store.path("order_details"))
