@@ -4,6 +4,8 @@
 value seen so far (optionally all ties).  Its table is partitioned by
 ``_bucket`` (a hash of the key) and ``_batch`` (the micro-batch id):
 
+* identical rows are stored once with a ``_copies`` count and expanded when
+  the table is read;
 * a micro-batch compares its rows only with the stored rows of the buckets it
   touches (partition pruning), not with the whole table;
 * its rows are written into its own ``_batch`` partitions with dynamic
@@ -28,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar.operators.loading import read_store
+from nightjar.operators.versions import expand_copies
 from nightjar.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
@@ -60,10 +63,11 @@ class EarliestRowsSink:
         return set() if log is None else {int(r[0]) for r in log.select("batch_id").distinct().collect()}
 
     def table(self, columns: list[str]) -> DataFrame:
+        """The kept rows, each identical row repeated as often as it was delivered."""
         stored = self._stored()
         if stored is None:
             raise ValueError(f"nothing has been written to {self.path}")
-        return stored.select(*columns)
+        return expand_copies(stored.select(*columns, "_copies"), "_copies")
 
     # -- writing -----------------------------------------------------------------
 
@@ -75,7 +79,10 @@ class EarliestRowsSink:
             return
         spark = self.spark
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows = batch.withColumn("_o", self.order).withColumn(
+        # Identical rows are collapsed into a count first (map-side combine), so
+        # a large group of copies is one row before anything is shuffled.
+        rows = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        rows = rows.withColumn("_o", self.order).withColumn(
             "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
         )
         # Earliest rows within the batch.
@@ -83,7 +90,7 @@ class EarliestRowsSink:
             F.col("_o") == F.col("_bmin")
         )
         if not self.keep_ties:
-            rows = rows.dropDuplicates([*self.key, "_o"])
+            rows = rows.dropDuplicates([*self.key, "_o"]).withColumn("_copies", F.lit(1).cast("bigint"))
         rows = cut_lineage(rows.drop("_bmin"))
         buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
         stored = self._stored()
