@@ -78,7 +78,6 @@ class EarliestRowsSink:
         if batch_id in self.committed():
             return
         spark = self.spark
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         # Identical rows are collapsed into a count first (map-side combine), so
         # a large group of copies is one row before anything is shuffled.
         rows = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -112,6 +111,7 @@ class EarliestRowsSink:
         (
             rows.withColumn("_batch", F.lit(batch_id))
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_bucket", "_batch")
             .parquet(f"{self.path}/data")
         )
@@ -128,7 +128,9 @@ class EarliestRowsSink:
         affected = near.where(in_parts)
         kept = affected.join(superseded, self._null_safe(affected, superseded) & (affected["_o"] > superseded["_new_min"]), "left_anti")
         kept = cut_lineage(kept)
-        kept.write.mode("overwrite").partitionBy("_bucket", "_batch").parquet(f"{self.path}/data")
+        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "_batch").parquet(
+            f"{self.path}/data"
+        )
         emptied = set(parts) - {(r[0], r[1]) for r in kept.select("_bucket", "_batch").distinct().collect()}
         if emptied:
             # A partition whose every row was superseded gets an empty marker file
