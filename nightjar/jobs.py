@@ -30,7 +30,7 @@ from nightjar.plans import (
 )
 from nightjar.plans.nightly import NightlyRun
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
-from nightjar.session import scratch_path
+from nightjar.session import cut_lineage, scratch_path
 from nightjar.streaming import feeds
 from nightjar.streaming.feeds import run_available
 from nightjar.sources.files import read_csv, write_csv
@@ -603,3 +603,34 @@ def nightly_load_audit(spark: SparkSession, source_dir: str, output_root: str |
     store = StagingStore(spark, _root(spark, output_root, "staging"))
     staging.nightly_staging_load(store, {name: t[name] for name in catalog.LOAD_ORDER})
     return store.load_audit()
+
+
+def staging_reload_idempotence(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Rows of every staging table after loading the same night once and twice into one store.
+
+    Insert-only loads keyed on each table's load key make the second load a
+    no-op, so both counts must be equal for every table.
+    """
+    t = Tables(spark, source_dir)
+    store = StagingStore(spark, _root(spark, output_root, "staging"))
+    sources = {name: t[name] for name in catalog.LOAD_ORDER}
+    first = staging.nightly_staging_load(store, sources).withColumnRenamed("stored_rows", "rows_after_first")
+    first = cut_lineage(first)
+    second = staging.nightly_staging_load(store, sources).withColumnRenamed("stored_rows", "rows_after_second")
+    return first.join(second, "table_name").select("table_name", "rows_after_first", "rows_after_second")
+
+
+def publish_schema_report(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Column names and types of the nine warehouse tables after a publish.
+
+    The publish passes the declared schemas, so ids stay integers, money stays
+    decimal and text keys stay text instead of being re-guessed from CSV.
+    """
+    t = Tables(spark, source_dir)
+    run = NightlyRun(spark, _root(spark, output_root, "publish"))
+    run.run({name: t[name] for name in catalog.LOAD_ORDER})
+    rows = []
+    for name in [*catalog.EXPORTS.values(), *catalog.MARTS]:
+        for position, field in enumerate(spark.table(f"datamart.`{name}`").schema.fields, start=1):
+            rows.append((name, position, field.name, field.dataType.simpleString()))
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")

@@ -45,3 +45,24 @@ def test_publish_counts_equal_the_published_sources(spark):
     assert counts["dim_products"] == spark.read.parquet(f"{src}/products.parquet").count()
     assert counts["dm_top_selling_category"] == jobs.top_selling_category(spark, src).count()
     assert len(counts) == 9
+
+
+def test_second_staging_load_stores_nothing(spark):
+    rows = jobs.staging_reload_idempotence(spark, sf_dir("sf0.001")).collect()
+    assert len(rows) == 11
+    assert all(r.rows_after_first == r.rows_after_second for r in rows)
+    assert any(r.rows_after_first > 0 for r in rows)
+
+
+def test_published_tables_keep_declared_types(spark):
+    from nightjar import catalog
+    from nightjar.plans.nightly import MART_SCHEMAS
+
+    report = jobs.publish_schema_report(spark, sf_dir("sf0.001")).collect()
+    got = {}
+    for r in report:
+        got.setdefault(r.table_name, []).append((r.position, r.column_name, r.data_type))
+    for table, name in catalog.EXPORTS.items():
+        assert [(c, t) for _, c, t in sorted(got[name])] == [(c, t.replace(" ", "")) for c, t in catalog.SCHEMAS[table]]
+    for name, ddl in MART_SCHEMAS.items():
+        assert [c for _, c, _ in sorted(got[name])] == [part.split(" ")[0] for part in ddl.split(", ")]
