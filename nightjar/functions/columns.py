@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightjar.catalog import REVENUE
 
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 
 
 def _c(col) -> Column:
@@ -49,8 +49,13 @@ def month_label(date) -> Column:
 
 
 def utc_date(ts) -> Column:
-    """Calendar date of a timestamp in UTC, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+    """Calendar date of a timestamp in UTC, independent of the session time zone.
+
+    Whole seconds since the epoch divided by 86400 and floored: the quotient is
+    at least 1/86400 away from the next integer, far above double rounding
+    error, so the day number is exact.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / F.lit(SECONDS_PER_DAY)).cast("int"))
 
 
 def employee_name(last="lastName", first="firstName") -> Column:
