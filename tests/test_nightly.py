@@ -43,3 +43,29 @@ def test_nightly_run_restarts_without_repeating_work(spark):
     store = StagingStore(spark, f"{root}/staging")
     after = {r.table_name: r.stored_rows for r in nightly_staging_load(store, sources).collect()}
     assert after["order_details"] == before
+
+
+def test_failed_step_is_redone_alone_on_restart(spark, monkeypatch):
+    src = sf_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="nightjar-night-")
+    t = Tables(spark, src)
+    sources = {name: t[name] for name in catalog.LOAD_ORDER}
+    run = NightlyRun(spark, root)
+    original = NightlyRun._export
+
+    def broken(self, table, name):
+        if name == "dim_products":
+            raise OSError("made-up storage failure for the test")
+        return original(self, table, name)
+
+    monkeypatch.setattr(NightlyRun, "_export", broken)
+    try:
+        run.run(sources)
+        raise AssertionError("the run should have failed")
+    except RuntimeError:
+        pass
+    done = run.finished()
+    assert "dim_suppliers" in done and "dim_products" not in done and "publish" not in done
+    monkeypatch.setattr(NightlyRun, "_export", original)
+    steps = {r.step for r in NightlyRun(spark, root).run(sources).collect()}
+    assert "dim_products" in steps and "publish" in steps
