@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m nightjar <job> <source_dir> [--output DIR] [--show N]
+    python -m nightjar <job> <source_dir> [--root DIR] [--output DIR] [--show N]
 
-The job's result is written as parquet to ``--output`` (if given) and its
-first rows are printed.  The session is built with the recommended settings;
+``--root`` is where jobs that write datasets (loads, exports, marts, the
+nightly run) put them.  The job's result is written as parquet to
+``--output`` (if given) and its first rows are printed.  The session is built with the recommended settings;
 ``spark.checkpoint.dir`` should name shared storage on a cluster.
 """
 
@@ -29,11 +30,16 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="nightjar", description="Run one nightjar job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("source_dir", help="folder with one parquet dataset per source table")
+    parser.add_argument("--root", help="folder for the datasets a writing job produces")
     parser.add_argument("--output", help="write the result here as parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     spark = create_session(app_name=f"nightjar-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    job = getattr(jobs, args.job)
+    if args.root and "output_root" in inspect.signature(job).parameters:
+        result = job(spark, args.source_dir, output_root=args.root)
+    else:
+        result = job(spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     result.show(args.show, truncate=False)
