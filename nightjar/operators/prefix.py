@@ -77,6 +77,7 @@ def count_strictly_below(
     return df.join(summed, measure, "left")
 
 
-def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row DataFrame to every row (broadcast, one row)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one").drop("_one")
+def scalar(df: DataFrame):
+    """The single value of a one-row, one-column aggregate (one small job)."""
+    row = df.first()
+    return None if row is None else row[0]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightjar.operators.prefix import attach_scalar
+from nightjar.operators.prefix import scalar
 from nightjar.plans.marts import TOTAL, category_month_totals
 
 
@@ -35,9 +35,9 @@ def category_series(headers, details, products) -> DataFrame:
         .where(F.col("month").isNotNull())
         .select("categoryID", _month_index(F.to_date("month")).alias("t"), F.coalesce(F.col(TOTAL), F.lit(0)).cast("double").alias("y"))
     )
-    last = totals.agg(F.max("t").alias("_last"))
-    spans = attach_scalar(totals.groupBy("categoryID").agg(F.min("t").alias("_first")), last)
-    grid = spans.select("categoryID", F.explode(F.sequence("_first", "_last")).alias("t"))
+    last = scalar(totals.agg(F.max("t")))
+    spans = totals.groupBy("categoryID").agg(F.min("t").alias("_first"))
+    grid = spans.select("categoryID", F.explode(F.sequence(F.col("_first"), F.lit(last))).alias("t"))
     series = grid.join(totals, ["categoryID", "t"], "left").select("categoryID", "t", F.coalesce("y", F.lit(0.0)).alias("y"))
     return series
 
