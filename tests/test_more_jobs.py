@@ -66,3 +66,23 @@ def test_published_tables_keep_declared_types(spark):
         assert [(c, t) for _, c, t in sorted(got[name])] == [(c, t.replace(" ", "")) for c, t in catalog.SCHEMAS[table]]
     for name, ddl in MART_SCHEMAS.items():
         assert [c for _, c, _ in sorted(got[name])] == [part.split(" ")[0] for part in ddl.split(", ")]
+
+
+def test_written_mart_files_are_in_published_order(spark, tmp_path):
+    import csv
+    from decimal import Decimal
+
+    root = str(tmp_path / "out")
+    jobs.supplier_monthly_revenue(spark, sf_dir("sf0.01"), output_root=root)
+    folder = tmp_path / "out" / "dm_supplier_monthly_revenue"
+    rows = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as fh:
+            rows.extend(csv.DictReader(fh))
+    assert len(rows) > 0
+
+    def key(r):
+        total = Decimal(r["total_gross_revenue"]) if r["total_gross_revenue"] else None
+        return (r["month"] != "", r["month"], total is None, -(total or 0), int(r["supplierID"]))
+
+    assert [key(r) for r in rows] == sorted(key(r) for r in rows)
