@@ -79,7 +79,17 @@ class StagingStore:
         return reduce(DataFrame.unionByName, parts)
 
     def keep_rejected(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self.root}/_rejected/{table}")
+        """Set the rows of rejected batches aside, one partition per extract date.
+
+        Partitions are replaced, not appended to, so a load repeated after a
+        stop does not keep the same rejected rows twice.
+        """
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("extract_date")
+            .parquet(f"{self.root}/_rejected/{table}")
+        )
 
 
 def load_reference_table(store: StagingStore, table: str, batch: DataFrame) -> int:
@@ -129,7 +139,7 @@ def load_order_feed(store: StagingStore, headers: DataFrame, parents: dict[str,
     )
     entries = _log_entries(plan)
     plan.stored.select(*catalog.columns("order_headers")).write.mode("append").parquet(store.path("order_headers"))
-    store.keep_rejected("order_headers", plan.rejected_rows.select(*catalog.columns("order_headers")))
+    store.keep_rejected("order_headers", plan.rejected_rows.select(*catalog.columns("order_headers"), "extract_date"))
     store.append_log("order_headers", entries)
     return plan.report
 
@@ -147,7 +157,7 @@ def load_line_feed(store: StagingStore, details: DataFrame, parents: dict[str, D
     entries = _log_entries(plan)
     cols = catalog.columns("order_details")
     expand_copies(plan.stored.select(*cols, "copies")).write.mode("append").parquet(store.path("order_details"))
-    store.keep_rejected("order_details", expand_copies(plan.rejected_rows.select(*cols, "copies")))
+    store.keep_rejected("order_details", expand_copies(plan.rejected_rows.select(*cols, "extract_date", "copies")))
     store.append_log("order_details", entries)
     return plan.report
 

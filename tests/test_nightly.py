@@ -69,3 +69,19 @@ def test_failed_step_is_redone_alone_on_restart(spark, monkeypatch):
     monkeypatch.setattr(NightlyRun, "_export", original)
     steps = {r.step for r in NightlyRun(spark, root).run(sources).collect()}
     assert "dim_products" in steps and "publish" in steps
+
+
+def test_rejected_rows_are_kept_once_per_date(spark):
+    from nightjar.plans.staging import StagingStore, load_order_feed
+
+    src = sf_dir("sf0.001")
+    t = Tables(spark, src)
+    root = tempfile.mkdtemp(prefix="nightjar-rejected-")
+    store = StagingStore(spark, root)
+    parents = {n: t[n] for n in ("customers", "employees", "shippers")}
+    report = load_order_feed(store, t.order_headers, parents)
+    kept = spark.read.parquet(f"{root}/_rejected/order_headers").count()
+    assert kept == report.agg(F.sum("rows")).first()[0]
+    # Repeating the same rejected batches (as after a stop before the log) keeps them once.
+    store.keep_rejected("order_headers", spark.read.parquet(f"{root}/_rejected/order_headers"))
+    assert spark.read.parquet(f"{root}/_rejected/order_headers").count() == kept
