@@ -214,17 +214,23 @@ class LatestOrderTable:
 
     Extract dates are merged in ascending order: a new orderID is inserted, an
     existing one replaced when the incoming row has a larger ``extracted_at``;
-    nothing is deleted.  The merge is an upsert whose result does not depend on
-    how the dates are grouped, so all pending dates are merged in one job.  The
-    merged dates are logged after each write, so a restart resumes at the first
-    unmerged date and re-merging a merged date changes nothing.  Each merge
-    writes a new generation folder and then records it, so a half-written
-    generation is never read.
+    nothing is deleted.  The upsert's result does not depend on how the dates
+    are grouped, so all pending dates are merged in one job.
+
+    The table is partitioned by orderID range (``_range = orderID div
+    range_size``).  Order ids grow with the order date, so a night's new and
+    re-delivered orders fall into the newest ranges: a merge reads and
+    rewrites only the ranges its rows touch (dynamic partition overwrite), not
+    the whole table.  Merged dates are logged after the write, so a restart
+    resumes at the first unmerged date; re-merging a date changes nothing,
+    because the latest version of an order is the same however often it is
+    merged.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, range_size: int = 1_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.range_size = range_size
 
     def _log(self) -> DataFrame | None:
         return read_store(self.spark, f"{self.root}/_merge_log")
@@ -233,35 +239,41 @@ class LatestOrderTable:
         log = self._log()
         return None if log is None else log.select("extract_date").distinct()
 
-    def _current_generation(self) -> str | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.agg(F.max("generation")).first()
-        return None if row[0] is None else f"{self.root}/gen={row[0]}"
+    def _stored(self) -> DataFrame | None:
+        return read_store(self.spark, f"{self.root}/data")
 
     def table(self) -> DataFrame:
-        path = self._current_generation()
-        if path is None:
+        stored = self._stored()
+        if stored is None:
             return self.spark.createDataFrame([], catalog.struct_type("order_headers"))
-        return conform(self.spark.read.parquet(path), "order_headers")
+        return conform(stored, "order_headers")
 
     def merge_pending(self, headers: DataFrame) -> int:
+        """Merge every extract date not merged yet; returns the number of dates merged."""
         from nightjar.plans.orders import merge_latest
 
         feed = conform(headers, "order_headers").withColumn("extract_date", utc_date("extracted_at"))
         done = self.merged_dates()
         if done is not None:
             feed = feed.join(F.broadcast(done), "extract_date", "left_anti")
-        feed = cut_lineage(feed)
+        feed = cut_lineage(feed.withColumn("_range", F.floor(F.col("orderID") / F.lit(self.range_size))))
         dates = feed.select("extract_date").distinct()
-        if dates.isEmpty():
+        n_dates = dates.count()
+        if n_dates == 0:
             return 0
-        current = self._current_generation()
-        base = None if current is None else conform(self.spark.read.parquet(current), "order_headers")
-        merged = merge_latest(base, feed.drop("extract_date"))
-        log = self._log()
-        generation = 1 if log is None else int(log.agg(F.max("generation")).first()[0]) + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/gen={generation}")
-        dates.withColumn("generation", F.lit(generation)).write.mode("append").parquet(f"{self.root}/_merge_log")
-        return generation
+        incoming = feed.drop("extract_date")
+        stored = self._stored()
+        if stored is not None:
+            ranges = incoming.select("_range").distinct()
+            touched = stored.join(F.broadcast(ranges), "_range", "left_semi")
+            incoming = touched.select(*incoming.columns).unionByName(incoming)
+        # Materialized before the overwrite, which replaces the partitions it reads.
+        merged = cut_lineage(merge_latest(None, incoming))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_range")
+            .parquet(f"{self.root}/data")
+        )
+        dates.write.mode("append").parquet(f"{self.root}/_merge_log")
+        return n_dates

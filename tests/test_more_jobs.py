@@ -86,3 +86,18 @@ def test_written_mart_files_are_in_published_order(spark, tmp_path):
         return (r["month"] != "", r["month"], total is None, -(total or 0), int(r["supplierID"]))
 
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
+def test_latest_order_table_merges_night_by_night(spark, tmp_path):
+    from nightjar.operators.versions import latest_versions
+    from nightjar.plans.staging import LatestOrderTable
+    from nightjar.sources.tables import read_table
+
+    heads = read_table(spark, sf_dir("sf0.001"), "order_headers")
+    table = LatestOrderTable(spark, str(tmp_path / "latest"), range_size=50)
+    cut = "2022-01-01"
+    assert table.merge_pending(heads.where(f"extracted_at < '{cut}'")) > 0
+    assert table.merge_pending(heads) > 0
+    assert table.merge_pending(heads) == 0
+    got = Counter(tuple(r) for r in table.table().collect())
+    assert got == Counter(tuple(r) for r in latest_versions(heads).collect())
