@@ -464,11 +464,10 @@ def stored_load_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_version_history(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Version history of every order, written as a dataset and read back."""
-    history = orders.order_version_history(Tables(spark, source_dir).order_headers)
-    path = f"{_root(spark, output_root, 'history')}/order_version_history"
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Version history of every order, kept as a table extended by extract date and read back."""
+    table = staging.OrderHistoryTable(spark, f"{_root(spark, output_root, 'history')}/order_version_history")
+    table.extend_pending(Tables(spark, source_dir).order_headers)
+    return table.table()
 
 
 def orders_latest_merge(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:

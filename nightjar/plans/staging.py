@@ -277,3 +277,62 @@ class LatestOrderTable:
         )
         dates.write.mode("append").parquet(f"{self.root}/_merge_log")
         return n_dates
+
+
+class OrderHistoryTable:
+    """The version history of every order, extended extract date by extract date.
+
+    Partitioned by orderID range like ``LatestOrderTable``.  Extending it with
+    new deliveries recomputes only the orders in the ranges they touch, from
+    those orders' stored versions (each stands for its first delivery; later
+    deliveries equal to it would collapse into it anyway) plus the new
+    deliveries, so the result equals a rebuild over the whole feed, also when
+    a delivery arrives out of order.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, range_size: int = 1_000_000):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.range_size = range_size
+
+    def _stored(self) -> DataFrame | None:
+        return read_store(self.spark, f"{self.root}/data")
+
+    def table(self) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
+            raise ValueError(f"nothing has been written to {self.root}")
+        return stored.drop("_range")
+
+    def extend_pending(self, headers: DataFrame) -> int:
+        """Add every extract date not added yet; returns the number of dates added."""
+        from nightjar.plans.orders import order_version_history
+
+        log = read_store(self.spark, f"{self.root}/_extend_log")
+        feed = conform(headers, "order_headers").withColumn("extract_date", utc_date("extracted_at"))
+        if log is not None:
+            feed = feed.join(F.broadcast(log.select("extract_date").distinct()), "extract_date", "left_anti")
+        feed = cut_lineage(feed.withColumn("_range", F.floor(F.col("orderID") / F.lit(self.range_size))))
+        dates = feed.select("extract_date").distinct()
+        n_dates = dates.count()
+        if n_dates == 0:
+            return 0
+        deliveries = feed.drop("extract_date")
+        stored = self._stored()
+        if stored is not None:
+            ranges = deliveries.select("_range").distinct()
+            touched = stored.join(F.broadcast(ranges), "_range", "left_semi")
+            as_deliveries = touched.select(*catalog.ORDER_VALUE_COLUMNS, F.col("valid_from").alias("extracted_at"), "_range")
+            deliveries = as_deliveries.unionByName(deliveries)
+        history = order_version_history(deliveries.drop("_range")).withColumn(
+            "_range", F.floor(F.col("orderID") / F.lit(self.range_size))
+        )
+        history = cut_lineage(history)
+        (
+            history.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_range")
+            .parquet(f"{self.root}/data")
+        )
+        dates.write.mode("append").parquet(f"{self.root}/_extend_log")
+        return n_dates

@@ -101,3 +101,18 @@ def test_latest_order_table_merges_night_by_night(spark, tmp_path):
     assert table.merge_pending(heads) == 0
     got = Counter(tuple(r) for r in table.table().collect())
     assert got == Counter(tuple(r) for r in latest_versions(heads).collect())
+
+
+def test_order_history_extends_night_by_night(spark, tmp_path):
+    from nightjar.plans.orders import order_version_history
+    from nightjar.plans.staging import OrderHistoryTable
+    from nightjar.sources.tables import read_table
+
+    heads = read_table(spark, sf_dir("odd"), "order_headers")
+    table = OrderHistoryTable(spark, str(tmp_path / "history"), range_size=50)
+    # Deliveries arrive out of order: a late slice first, then everything.
+    assert table.extend_pending(heads.where("extracted_at >= '2023-01-01'")) > 0
+    assert table.extend_pending(heads) > 0
+    assert table.extend_pending(heads) == 0
+    got = Counter(tuple(r) for r in table.table().select(*order_version_history(heads).columns).collect())
+    assert got == Counter(tuple(r) for r in order_version_history(heads).collect())
