@@ -43,3 +43,17 @@ def test_no_python_evaluation_or_cartesian_product(tables, build):
 def test_copies_collapse_before_the_first_shuffle(tables):
     text = plan_text(marts.supplier_monthly_revenue(tables.order_headers, tables.order_details, tables.products, tables.suppliers))
     assert "partial_count" in text
+
+
+def test_null_safe_key_matching_is_an_equi_join(spark, tables):
+    from pyspark.sql import functions as F
+
+    from nightjar.operators.feeds import plan_line_feed
+    from nightjar.operators.loading import drop_stored
+
+    stored_on = tables.order_headers.select("orderID", F.to_date("extracted_at").alias("stored_on"))
+    plan = plan_line_feed(tables.order_details, stored_on, tables.products, stored_lines=tables.order_details)
+    pairs = drop_stored(tables.employee_territories, tables.employee_territories, ["employeeID", "territoryID"])
+    for df in (plan.stored, pairs):
+        text = plan_text(df)
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
