@@ -87,14 +87,3 @@ def read_source_csv(
         text = F.when(text.isin(markers), F.lit(None).cast("string")).otherwise(text)
         cols.append(_cast_text(text, f.dataType).alias(f.name))
     return raw.select(*cols)
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
