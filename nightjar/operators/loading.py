@@ -56,10 +56,18 @@ def key_violation_counts(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def orphan_counts(df: DataFrame, column: str, parent: DataFrame, parent_column: str, rule: str) -> DataFrame:
-    """One row (rule, violations): non-NULL values of ``column`` with no parent."""
+    """One row (rule, violations): rows whose non-NULL ``column`` has no parent.
+
+    Child rows are counted per value first (map-side combine), so the anti
+    join compares distinct values and a hot key is one row, not a skewed
+    partition.
+    """
     parents = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    orphans = df.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+    values = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = values.join(parents, column, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("violations")).select(
+        F.lit(rule).alias("rule"), "violations"
+    )
 
 
 def batch_violations(batch: DataFrame, table: str, parents: dict[str, DataFrame]) -> dict[str, int]:
