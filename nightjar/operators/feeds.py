@@ -58,11 +58,20 @@ class FeedLoadPlan:
 
 
 def _flag_missing(rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: non-NULL ``column`` without a parent row."""
-    ok = f"_{flag}_ok"
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    joined = rows.join(keys.withColumn(ok, F.lit(True)), column, "left")
-    return joined.withColumn(flag, F.col(column).isNotNull() & F.col(ok).isNull()).drop(ok)
+    """Add boolean ``flag``: non-NULL ``column`` without a parent row.
+
+    The distinct child values (map-side combined) are compared with the
+    parents first; only the orphan values - usually a handful from damaged
+    extracts - are then joined back to the rows.  Spark broadcasts that set
+    when its measured size allows, so the rows are not shuffled by a skewed
+    key (the largest customer, the best-selling product) just to be flagged.
+    """
+    marker = f"_{flag}_hit"
+    parents = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    orphans = values.join(parents, column, "left_anti").withColumn(marker, F.lit(True))
+    joined = rows.join(orphans, column, "left")
+    return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(marker)
 
 
 def _reasons(rows: DataFrame, rules: list[str]) -> DataFrame:
