@@ -57,7 +57,9 @@ class FeedLoadPlan:
     stored_counts: DataFrame  # extract_date, rows stored from that date
 
 
-def _flag_missing(rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
+def _flag_missing(
+    rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str, values_from: DataFrame
+) -> DataFrame:
     """Add boolean ``flag``: non-NULL ``column`` without a parent row.
 
     The distinct child values (map-side combined) are compared with the
@@ -65,10 +67,12 @@ def _flag_missing(rows: DataFrame, column: str, parent: DataFrame, parent_column
     extracts - are then joined back to the rows.  Spark broadcasts that set
     when its measured size allows, so the rows are not shuffled by a skewed
     key (the largest customer, the best-selling product) just to be flagged.
+    The candidate values are read from ``values_from`` (the raw feed, a cheap
+    scan): whether a value is an orphan does not depend on which rows hold it.
     """
     marker = f"_{flag}_hit"
     parents = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    values = values_from.select(column).where(F.col(column).isNotNull()).distinct()
     orphans = values.join(parents, column, "left_anti").withColumn(marker, F.lit(True))
     joined = rows.join(orphans, column, "left")
     return joined.withColumn(flag, F.coalesce(F.col(marker), F.lit(False))).drop(marker)
@@ -100,9 +104,9 @@ def plan_header_feed(
         rows = rows.join(stored_ids.select("orderID").where(F.col("orderID").isNotNull()).distinct(), "orderID", "left_anti")
     # The parent lookups only feed the per-(order, date) summary; the rows
     # themselves are taken again from the feed once their batch is decided.
-    flagged = _flag_missing(rows, "customerID", customers, "customerID", "unknown_customer")
-    flagged = _flag_missing(flagged, "employeeID", employees, "employeeID", "unknown_employee")
-    flagged = _flag_missing(flagged, "shipVia", shippers, "shipperID", "unknown_shipper")
+    flagged = _flag_missing(rows, "customerID", customers, "customerID", "unknown_customer", headers)
+    flagged = _flag_missing(flagged, "employeeID", employees, "employeeID", "unknown_employee", headers)
+    flagged = _flag_missing(flagged, "shipVia", shippers, "shipperID", "unknown_shipper", headers)
 
     per_order_date = (
         flagged.groupBy("orderID", "extract_date")
@@ -191,7 +195,7 @@ def plan_line_feed(
         "unknown_order",
         F.col("orderID").isNotNull() & (F.col("stored_on").isNull() | (F.col("stored_on") > F.col("extract_date"))),
     ).drop("stored_on")
-    rows = _flag_missing(rows, "productID", products, "productID", "unknown_product")
+    rows = _flag_missing(rows, "productID", products, "productID", "unknown_product", details)
     rows = rows.withColumn("bad", F.col("unknown_order") | F.col("unknown_product"))
     rows = cut_lineage(rows)
 
