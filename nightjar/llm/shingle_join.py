@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.graph import LocalGroups, connected_components
-from nightjar.llm.tiles import deal_tiles, tile_pairs
+from nightjar.llm.tiles import deal_tiles
 from nightjar.llm.totals import HashFilter, word_counts
 from nightjar.llm.words import mix, shingle_sets, slices, word_hashes
 from nightjar.session import cut_lineage
@@ -115,6 +115,22 @@ def divide_skip(shingles: list[np.ndarray], queries: range, partners: np.ndarray
             yield row, near
 
 
+def _meetings(lists: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """Return (id, pair_a, pair_b, side): the pairs of tiles in which each text is compared.
+
+    A text meets all of its own tile, and goes to another tile only if a text of similar
+    size there shares one of its rare shingles.
+    """
+    entries = lists.join(tiles, "id").select("shingle", "id", "size", "tile")
+    spans = entries.groupBy("shingle", "tile").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    other = entries.join(spans.withColumnRenamed("tile", "other"), "shingle").where(F.col("tile") != F.col("other"))
+    similar = (F.col("most") * 100 >= percent * F.col("size")) & (F.col("size") * 100 >= percent * F.col("least"))
+    pair = F.least("tile", "other").alias("pair_a"), F.greatest("tile", "other").alias("pair_b")
+    away = other.where(similar).select("id", *pair, (F.col("tile") > F.col("other")).cast("int").alias("side")).distinct()
+    own = tiles.select("id", F.col("tile").alias("pair_a"), F.col("tile").alias("pair_b"), F.lit(0).alias("side"))
+    return own.unionByName(away)
+
+
 def near_texts(
     docs: DataFrame,
     words: int = 3,
@@ -142,21 +158,20 @@ def near_texts(
 
     heads = usable.join(classes.select("size", "x", "y", F.col("class").alias("id")), ["size", "x", "y", "id"], "left_semi")
     lists = heads.select("id", "size", F.explode("rare").alias("shingle"))
-    before = Window.partitionBy("shingle").orderBy("size", "id")
-    met = lists.select("id", "size", F.lag(F.struct("id", "size")).over(before).alias("last"))
-    met = met.where(F.col("last.size") * 100 >= percent * F.col("size"))
-    clusters = cut_lineage(connected_components(met.select("id", "last.id")))
-
+    order = Window.partitionBy("shingle").orderBy("size", "id")
+    last, following = F.lag(F.struct("id", "size")).over(order), F.lead("size").over(order)
+    lists = lists.select("shingle", "id", "size", last.alias("last"), following.alias("following"))
+    joins_last = F.coalesce(F.col("last.size") * 100 >= percent * F.col("size"), F.lit(False))
+    joined = joins_last | F.coalesce(F.col("size") * 100 >= percent * F.col("following"), F.lit(False))
+    lists = cut_lineage(lists.where(joined).select("shingle", "id", "size", F.when(joins_last, F.col("last.id")).alias("last")))
+    clusters = connected_components(lists.select("id", "last"))
+
+    sizes = lists.select("id", F.col("size").alias("number")).distinct()
     tiles = deal_tiles(
-        heads.select("id", F.col("size").alias("number"))
-        .join(clusters, "id")
-        .select(F.col("component").alias("group"), "number", "id")
-        .distinct(),
-        "number",
-        TILE_SHINGLES,
+        sizes.join(clusters, "id").select(F.col("component").alias("group"), "number", "id"), "number", TILE_SHINGLES
     )
-    pairs = tile_pairs(tiles, lambda last, first: last * 100 >= percent * first)
-    wanted = HashFilter(clusters.select("id"))
+    meetings = cut_lineage(_meetings(lists, tiles.select("id", "tile"), percent))
+    wanted = HashFilter(tiles.select("id"))
 
     def sets(batches):
         for batch in batches:
@@ -179,8 +194,7 @@ def near_texts(
         return pa.table({"id": ids[linked], "root": ids[roots[linked]]})
 
     known = texts.where("id IS NOT NULL").mapInArrow(sets, "id long, shingles binary")
-    known = tiles.select("tile", "id").join(known, "id").join(pairs, "tile")
-    links = known.groupBy("pair_a", "pair_b").applyInArrow(compare, "id long, root long")
+    links = known.join(meetings, "id").groupBy("pair_a", "pair_b").applyInArrow(compare, "id long, root long")
     reached = connected_components(links).withColumnRenamed("id", "class")
     of_class = classes.join(reached, "class", "left").withColumn("component", F.coalesce("component", "class"))
     out = index.select("id", "size", "x", "y").join(of_class, ["size", "x", "y"], "left")
