@@ -5,9 +5,8 @@ least T shingles.
 
 1. Each text goes into short inverted lists only, those of its rarest shingles.
    A set of n shingles can miss at most n - T of them in a partner, so partners
-   meet in one of the n - T + 1 rarest.  Texts that meet there, of similar size,
-   form candidate clusters.
-2. Clusters are dealt out as small tiles.  Within a pair of tiles, DivideSkip finds
+   share k of their n - T + k rarest.  Texts that meet less often are done.
+2. The others are dealt out as tiles of likely partners.  Within a pair of tiles, DivideSkip finds
    the partners of each text: it merges the short inverted lists, keeps the texts
    that occur often enough, and looks these up in the long lists by binary search.
 
@@ -40,6 +39,14 @@ def _shared_at_least(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def _occurrences(size):
+    """How many rare shingles two sets share if the smaller one has ``size`` shingles.
+
+    Asking for more than one costs slightly longer lists and leaves out most chance meetings.
+    """
+    return 1 + size // 100
+
+
 def _index(counts: np.ndarray, words: int, percent: int):
     """Per text: the size and a 128-bit digest of its set, and its rarest shingles."""
     shift = np.uint64(64 - (len(counts).bit_length() - 1))
@@ -56,7 +63,8 @@ def _index(counts: np.ndarray, words: int, percent: int):
                     sizes.append(len(shingles))
                     x.append(int(shingles.sum().astype(np.int64)))
                     y.append(int(mix(shingles).sum().astype(np.int64)))
-                    prefix = len(shingles) - _shared_at_least(len(shingles), percent) + 1
+                    missed = len(shingles) - _shared_at_least(len(shingles), percent)
+                    prefix = missed + _occurrences(len(shingles))
                     rarest = np.lexsort((shingles, usual[first]))[:prefix]
                     rare.append(shingles[rarest].view(np.int64))
                 yield pa.record_batch(
@@ -119,14 +127,16 @@ def _meetings(lists: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
     """Return (id, pair_a, pair_b, side): the pairs of tiles in which each text is compared.
 
     A text meets all of its own tile, and goes to another tile only if a text of similar
-    size there shares one of its rare shingles.
+    size there may share enough of its rare shingles.
     """
-    entries = lists.join(tiles, "id").select("shingle", "id", "size", "tile")
+    entries = lists.join(tiles, "id").select("shingle", "id", "size", "needed", "tile")
     spans = entries.groupBy("shingle", "tile").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     other = entries.join(spans.withColumnRenamed("tile", "other"), "shingle").where(F.col("tile") != F.col("other"))
     similar = (F.col("most") * 100 >= percent * F.col("size")) & (F.col("size") * 100 >= percent * F.col("least"))
     pair = F.least("tile", "other").alias("pair_a"), F.greatest("tile", "other").alias("pair_b")
-    away = other.where(similar).select("id", *pair, (F.col("tile") > F.col("other")).cast("int").alias("side")).distinct()
+    side = (F.col("tile") > F.col("other")).cast("int").alias("side")
+    away = other.where(similar).groupBy("id", *pair, side).agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed"))
+    away = away.where("n >= needed").drop("n", "needed")
     own = tiles.select("id", F.col("tile").alias("pair_a"), F.col("tile").alias("pair_b"), F.lit(0).alias("side"))
     return own.unionByName(away)
 
@@ -163,13 +173,18 @@ def near_texts(
     lists = lists.select("shingle", "id", "size", last.alias("last"), following.alias("following"))
     joins_last = F.coalesce(F.col("last.size") * 100 >= percent * F.col("size"), F.lit(False))
     joined = joins_last | F.coalesce(F.col("size") * 100 >= percent * F.col("following"), F.lit(False))
-    lists = cut_lineage(lists.where(joined).select("shingle", "id", "size", F.when(joins_last, F.col("last.id")).alias("last")))
-    clusters = connected_components(lists.select("id", "last"))
-
-    sizes = lists.select("id", F.col("size").alias("number")).distinct()
-    tiles = deal_tiles(
-        sizes.join(clusters, "id").select(F.col("component").alias("group"), "number", "id"), "number", TILE_SHINGLES
-    )
+    last = F.when(joins_last, F.col("last.id")).alias("last")
+    needed = (1 + F.floor(F.ceil(F.col("size") * percent / 100) / 100)).alias("needed")
+    lists = cut_lineage(lists.where(joined).select("shingle", "id", "size", needed, last))
+    enough = lists.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")).where("n >= needed")
+    lists = cut_lineage(lists.join(enough.select("id"), "id", "left_semi"))
+
+    # likely partners share a tile; this only saves work
+    likely = lists.groupBy("id", "last").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed"))
+    clusters = connected_components(likely.where("n >= needed").select("id", "last"))
+    sizes = lists.select("id", F.col("size").alias("number")).distinct().join(clusters, "id", "left")
+    tiles = sizes.select(F.coalesce("component", "id").alias("group"), "number", "id")
+    tiles = deal_tiles(tiles, "number", TILE_SHINGLES)
     meetings = cut_lineage(_meetings(lists, tiles.select("id", "tile"), percent))
     wanted = HashFilter(tiles.select("id"))
 

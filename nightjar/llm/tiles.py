@@ -8,9 +8,10 @@ is thus spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightjar.operators.prefix import prefix_sum
 from nightjar.session import cut_lineage
 
 
@@ -20,13 +21,9 @@ def deal_tiles(rows: DataFrame, weight: str, limit: int) -> DataFrame:
     A tile holds neighbours in the order of (group, number, id) that weigh about
     ``limit`` together, or one row that alone weighs more.
     """
-    ordered = rows.repartitionByRange("group", "number", "id").sortWithinPartitions("group", "number", "id")
-    ordered = cut_lineage(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    part = F.shiftright("_row", 33)
-    before = Window.partitionBy(part).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    filled = F.coalesce(F.sum(weight).over(before), F.lit(0))
-    tile = F.shiftleft(part, 33) + F.floor(filled / limit).cast("long")
-    return cut_lineage(ordered.withColumn("tile", tile).drop("_row"))
+    summed = prefix_sum(rows, [F.col("group"), F.col("number"), F.col("id")], weight, before="_before", total="_all")
+    tile = F.floor(F.col("_before") / limit).cast("long")
+    return cut_lineage(summed.withColumn("tile", tile).drop("_before", "_all"))
 
 
 def tile_pairs(rows: DataFrame, close) -> DataFrame:
