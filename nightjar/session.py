@@ -69,7 +69,7 @@ def cut_lineage(df):
     """
     path = scratch_path(df.sparkSession, "stage")
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
