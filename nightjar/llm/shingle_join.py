@@ -47,15 +47,15 @@ def _occurrences(size):
     return 1 + size // 100
 
 
-def _index(counts: np.ndarray, words: int, percent: int):
+def _index(frequency: np.ndarray, words: int, percent: int):
     """Per text: the size and a 128-bit digest of its set, and its rarest shingles."""
-    shift = np.uint64(64 - (len(counts).bit_length() - 1))
+    shift = np.uint64(64 - (len(frequency).bit_length() - 1))
 
     def index(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, offsets = word_hashes(part.column("text"))
-                usual = counts[(hashes >> shift).astype(np.int64)]
+                usual = frequency[(hashes >> shift).astype(np.int64)]
                 for k in range(1, words):  # a shingle is no more frequent than its rarest word
                     usual[:-k] = np.minimum(usual[:-k], usual[k:])
                 sizes, x, y, rare = [], [], [], []
@@ -159,9 +159,9 @@ def near_texts(
     share an id count as one document.  Further columns of the input are ignored.
     """
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    counts = np.minimum(word_counts(texts.select("text")), 2**31 - 1).astype(np.int32)
+    usual = (4 * np.log2(1 + word_counts(texts.select("text")))).astype(np.uint8)  # only their order counts
     index = cut_lineage(
-        texts.mapInArrow(_index(counts, words, percent), "id long, size long, x long, y long, rare array<long>")
+        texts.mapInArrow(_index(usual, words, percent), "id long, size long, x long, y long, rare array<long>")
     )
     usable = index.where("id IS NOT NULL AND size > 0")
     classes = cut_lineage(usable.groupBy("size", "x", "y").agg(F.min("id").alias("class")))

@@ -40,7 +40,7 @@ def array_total(
     return arrays.treeAggregate(np.zeros(cells, dtype), combine, combine, depth=TREE_DEPTH)
 
 
-def word_counts(texts: DataFrame, bits: int = 20) -> np.ndarray:
+def word_counts(texts: DataFrame, bits: int = 18) -> np.ndarray:
     """How many words of a one-column table of texts fall in each of ``2 ** bits`` hash buckets.
 
     The count of a word's bucket (the top bits of its hash) is never below the
