@@ -109,7 +109,7 @@ def _hashed(values: list[str], fold_case: bool = True) -> list[int]:
     """One hash per text, from its words in order."""
     hashes, offsets = word_hashes(pa.array(values, pa.string()), fold_case)
     turn = np.arange(1, len(hashes) + 1, dtype=np.uint64) - np.repeat(offsets[:-1], np.diff(offsets)).astype(np.uint64)
-    sums = np.concatenate([[0], np.cumsum(hashes * turn)]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * turn)])
     return (sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64).tolist()
 
 

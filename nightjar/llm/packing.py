@@ -87,7 +87,7 @@ class PackingPlan:
             np.add.at(matrix[:, i], np.array(pattern) - 1, 1)
         histogram = np.array([self.left[a + 1 : b + 1].sum() for a, b in zip(tops[:-1], tops[1:])], float)
         uses = nonnegative_least_squares(matrix, histogram)
-        for i in np.argsort(-uses, kind="stable"):
+        for i in range(len(known)):  # those with the longest pieces first
             left = int(uses[i])
             while left > 0:
                 chosen: list[int] = []

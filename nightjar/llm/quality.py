@@ -154,7 +154,7 @@ def score_quality(
     truth = sample["label"].to_numpy(float)
     share = float(truth.mean()) if len(truth) else 0.5
     inputs = np.array([np.frombuffer(x, np.float32) for x in sample["x"]], float)
-    network = Network(inputs, truth) if 0 < share < 1 else None
+    network = Network(inputs, truth) if len(truth) and 0 < share < 1 else None
 
     def score(batches):
         for batch in batches:
