@@ -149,14 +149,29 @@ def _evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic fit with one input, by Newton's method with a weak prior."""
-    w = np.array([1.0, -2.0])
-    inputs = np.stack([x, np.ones_like(x)], axis=1)
+    """Slope and offset of a logistic fit with one input: Newton's method with a weak prior.
+
+    Steps are halved until they lower the loss, so classes that are almost
+    apart do not throw the fit off.
+    """
+    scale = max(float(x.std()), 1e-9)
+    inputs, prior = np.stack([x / scale, np.ones_like(x)], axis=1), np.array([1.0, -2.0])
+
+    def loss(w: np.ndarray) -> float:
+        z = inputs @ w
+        return float(np.sum(np.logaddexp(0, z) - y * z) + 0.5 * np.sum((w - prior) ** 2))
+
+    w = prior
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(inputs @ w, -30, 30)))
-        slope = inputs.T @ (p - y) + 0.1 * (w - [1.0, -2.0])
-        w = w - np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + 0.1 * np.eye(2), slope)
-    return float(w[0]), float(w[1])
+        p = 0.5 + 0.5 * np.tanh(0.5 * (inputs @ w))
+        slope = inputs.T @ (p - y) + (w - prior)
+        step = np.linalg.solve((inputs * (p * (1 - p))[:, None]).T @ inputs + np.eye(2), slope)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        w = w - step
+        if np.abs(step).max() < 1e-8:
+            break
+    return float(w[0] / scale), float(w[1])
 
 
 def score_toxicity(

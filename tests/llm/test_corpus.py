@@ -11,7 +11,7 @@ from nightjar.llm.disclosure import find_personal_data, mask_spans, masked_docum
 from nightjar.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from nightjar.llm.packing import PackingPlan, pack_documents
 from nightjar.llm.quality import score_quality
-from nightjar.llm.toxicity import CharacterModel, restore, score_toxicity
+from nightjar.llm.toxicity import CharacterModel, _logistic, restore, score_toxicity
 
 DOCS = "doc_id long, text string, source string, taken int"
 
@@ -116,3 +116,11 @@ def test_scores_tell_held_out_documents_apart(spark, score, column):
     assert min(scores[i] for i in range(200, 400, 4)) > max(scores[i] for i in range(201, 400, 4))
     plain = score(docs, labels.where("false")).select("score").distinct().collect()
     assert [r.score for r in plain] == [0.5]
+
+
+def test_the_fit_holds_when_classes_are_almost_apart():
+    toxic = np.arange(5000) % 10 == 0
+    totals = np.where(toxic, 57.0, 0.0) + np.where(np.arange(5000) % 40 == 1, 30.0, 0.0)
+    totals[:100:10] = 0
+    slope, offset = _logistic(totals, toxic.astype(float))
+    assert offset < -2 and slope * 57 + offset > 2
