@@ -179,14 +179,14 @@ def score_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     max_labelled: int = 10_000,
-    min_toxic: int = 4,
+    min_toxic: float = 0.02,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The probability, for every document, that it is toxic.
 
     ``labels`` has the id and a 0/1 label of some documents.  At most ``max_labelled`` of them teach
-    which words are toxic (those in ``min_toxic`` toxic documents or more) and what they weigh; the
+    which words are toxic (those in a share of ``min_toxic`` of the toxic documents, three at least) and what they weigh; the
     character model covers all documents.  Returns one row per input row with its id
     and ``score``.  Only the text counts; NULL and empty texts have no toxic words.  Without
     labels of both kinds every score is the share of ones.  Further columns are ignored.
@@ -211,7 +211,7 @@ def score_toxicity(
     slope, offset = 0.0, float(np.log((toxic + 0.5) / (clean + 0.5)))
     if toxic and clean:
         each = sample.select("label", F.explode("words").alias("word")).groupBy("word")
-        counts = each.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).where(F.col("toxic") >= min_toxic)
+        counts = each.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).where(F.col("toxic") >= max(3, min_toxic * toxic))
         for row in counts.collect():  # bounded by the sample
             weight = _evidence(row["toxic"], row["all"] - row["toxic"], toxic, clean)
             if weight > 1:
