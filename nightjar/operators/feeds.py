@@ -93,7 +93,6 @@ def plan_header_feed(
     employees: DataFrame,
     shippers: DataFrame,
     stored_ids: DataFrame | None = None,
-    max_rounds: int = 100_000,
 ) -> FeedLoadPlan:
     """Plan the load of every extract date in ``headers`` at once.
 
@@ -139,7 +138,7 @@ def plan_header_feed(
         )
 
     rejected_dates: list = []
-    for _ in range(max_rounds):
+    while True:
         found = remaining_given(rejected_dates).where("bad").select("extract_date").distinct()
         dates = sorted(r[0] for r in found.collect())
         if len(dates) == len(rejected_dates):

@@ -19,7 +19,8 @@ from nightjar.session import cut_lineage
 def reporting_chain(employees: DataFrame) -> DataFrame:
     """(employeeID, managerID, depth, top_managerID) for every direct or indirect manager."""
     edges = employees.select(F.col("employeeID").alias("_at"), F.col("reportsTo").alias("_next"))
-    frontier = employees.where(F.col("reportsTo").isNotNull()).select(
+    # who reports to themself is on the path from the start, like any other cycle
+    frontier = employees.where(F.col("reportsTo") != F.col("employeeID")).select(
         "employeeID",
         F.col("reportsTo").alias("managerID"),
         F.lit(1).alias("depth"),

@@ -155,11 +155,11 @@ def abc_product_classes(headers, details, products) -> DataFrame:
     ranked = prefix_sum(
         per_product, [F.col("revenue").desc(), F.col("productID").asc()], "revenue", "cumulative_before", "_total"
     )
-    before, total = F.col("cumulative_before"), F.col("_total")
+    before, total = (F.col(c).cast("decimal(32,6)") for c in ("cumulative_before", "_total"))
     cls = (
         F.when((total <= 0) | (F.col("revenue") <= 0), "C")
-        .when(before < total * F.lit(0.80).cast("decimal(3,2)"), "A")
-        .when(before < total * F.lit(0.95).cast("decimal(3,2)"), "B")
+        .when(before * 100 < total * 80, "A")
+        .when(before * 100 < total * 95, "B")
         .otherwise("C")
     )
     return ranked.select("productID", "revenue", before.cast(REVENUE).alias("cumulative_before"), cls.alias("abc_class"))

@@ -61,7 +61,7 @@ def read_jdbc(
             bounds = (
                 spark.read.format("jdbc")
                 .option("url", url)
-                .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {dbtable}")
+                .option("query", f'SELECT MIN("{partition_column}") AS lo, MAX("{partition_column}") AS hi FROM {dbtable}')
                 .options(**properties)
                 .load()
                 .first()

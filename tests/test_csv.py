@@ -11,10 +11,10 @@ from helpers import d, make, ts
 def test_values_survive_round_trip(spark):
     # Made-up employee rows with values that commonly break CSV handling.
     rows = [
-        {"employeeID": 1, "lastName": "Dávolio", "firstName": " Nancy ", "postalCode": "01581",
-         "notes": 'Said "hello", then left.\nSecond line; ünïcödé', "photo": "0x151C2F00020000000D000E0014002100FFFFFFFF",
-         "reportsTo": 2, "birthDate": d("1948-12-08"), "homePhone": "", "extension": "0042"},
-        {"employeeID": 2, "lastName": "Fuller, Jr.", "firstName": None, "reportsTo": None, "region": "  "},
+        {"employeeID": 1, "lastName": "Ørsdotter", "firstName": " Ylva ", "postalCode": "00417",
+         "notes": 'Said "hello", then left.\nSecond line; ünïcödé', "photo": "0xABCDEF0123456789",
+         "reportsTo": 2, "birthDate": d("1971-03-29"), "homePhone": "", "extension": "0042"},
+        {"employeeID": 2, "lastName": "Quill, Jr.", "firstName": None, "reportsTo": None, "region": "  "},
     ]
     df = make(spark, "employees", rows)
     path = tempfile.mkdtemp(prefix="nightjar-csv-") + "/employees"
@@ -41,11 +41,11 @@ def test_source_csv_keeps_text_keys_and_maps_missing_markers(spark, tmp_path):
 
     # Made-up source file: columns in another order, a NULL marker and a leading-zero key.
     (tmp_path / "territories.csv").write_text(
-        "regionID,territoryID,territoryDescription\n1,01581,Westboro\nNULL,02116,\"Boston, MA\"\n",
+        "regionID,territoryID,territoryDescription\n1,00417,Elmfold\nNULL,00923,\"Tarn, XY\"\n",
         encoding="utf-8",
     )
     df = read_source_csv(spark, str(tmp_path / "territories.csv"), catalog.struct_type("territories"))
-    assert sorted(tuple(r) for r in df.collect()) == [("01581", "Westboro", 1), ("02116", "Boston, MA", None)]
+    assert sorted(tuple(r) for r in df.collect()) == [("00417", "Elmfold", 1), ("00923", "Tarn, XY", None)]
 
 
 def test_source_csv_rejects_values_that_do_not_fit(spark, tmp_path):

@@ -73,21 +73,21 @@ def test_unknown_table_raises_value_error(spark):
 
 
 def test_header_feed_rejects_batches_and_retries_later(spark):
-    customers = make(spark, "customers", [{"customerID": "ALFKI"}])
+    customers = make(spark, "customers", [{"customerID": "QZWXV"}])
     employees = make(spark, "employees", [{"employeeID": 1}])
     shippers = make(spark, "shippers", [{"shipperID": 1}])
     day1, day2, day3 = ts("2021-01-01T05:00:00"), ts("2021-01-02T05:00:00"), ts("2021-01-03T05:00:00")
     feed = make(spark, "order_headers", [
         # day 1: order 1 twice (identical) -> batch rejected
-        {"orderID": 1, "customerID": "ALFKI", "extracted_at": day1},
-        {"orderID": 1, "customerID": "ALFKI", "extracted_at": day1},
-        {"orderID": 2, "customerID": "ALFKI", "extracted_at": day1},
+        {"orderID": 1, "customerID": "QZWXV", "extracted_at": day1},
+        {"orderID": 1, "customerID": "QZWXV", "extracted_at": day1},
+        {"orderID": 2, "customerID": "QZWXV", "extracted_at": day1},
         # day 2: order 1 again, once -> stored now; order 3 names an unknown customer in lower case
-        {"orderID": 1, "customerID": "ALFKI", "shipVia": 1, "extracted_at": day2},
+        {"orderID": 1, "customerID": "QZWXV", "shipVia": 1, "extracted_at": day2},
         # day 3: order 2 with a NULL customer is fine; order 1 is already stored and dropped
         {"orderID": 2, "customerID": None, "extracted_at": day3},
         {"orderID": 1, "customerID": "alfki", "extracted_at": day3},
-        {"orderID": 3, "customerID": "ALFKI", "employeeID": 1, "shipVia": 7, "extracted_at": ts("2021-01-04T05:00:00")},
+        {"orderID": 3, "customerID": "QZWXV", "employeeID": 1, "shipVia": 7, "extracted_at": ts("2021-01-04T05:00:00")},
     ])
     plan = plan_header_feed(feed, customers, employees, shippers)
     got = sorted((r.orderID, r.extracted_at.day) for r in plan.stored.collect())
