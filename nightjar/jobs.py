@@ -183,10 +183,14 @@ def load_order_details(spark: SparkSession, source_dir: str, output_root: str |
     return _feed_store(spark, source_dir, output_root, True).table_or_empty("order_details")
 
 
-def rejected_load_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extract dates whose header or line batch the nightly load rejects, with the rules."""
+def rejected_load_batches(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Extract dates whose header or line batch the nightly load rejects, with the rules.
+
+    The rejected rows are kept under ``_rejected/<table>`` for inspection.
+    """
     t = Tables(spark, source_dir)
-    return rejected_batches(t.order_headers, t.order_details, t.customers, t.employees, t.shippers, t.products)
+    store = StagingStore(spark, _root(spark, output_root, "rejected"))
+    return rejected_batches(store, t.order_headers, t.order_details, t.customers, t.employees, t.shippers, t.products)
 
 
 def nightly_staging_load(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:

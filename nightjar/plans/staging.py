@@ -3,17 +3,23 @@
 A staging store is a folder with one parquet table per source table, plus
 
 * ``_load_log/<table>``: one row per processed extract date of a feed
-  (``extract_date, status, rows, reasons``), written after the data, so a
-  restarted run resumes at the first date not in the log and reloading a
+  (``extract_date, status, rows, reasons, load_id``), written after the data, so
+  a restarted run resumes at the first date not in the log and reloading a
   logged date stores nothing;
 * ``_rejected/<table>``: the rows of rejected batches, kept for inspection.
 
 Reference and master tables are loaded as one insert-only batch each; the
 order feeds are loaded one batch per extract date (see ``operators.feeds``).
+
+Each feed load writes its rows into a folder of its own, ``load_id=<id>``.  The
+log entries, written last as a single file, commit that folder: rows of a load
+that stopped before them are never read, so a restart begins from exactly what
+earlier loads committed.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +33,9 @@ from nightjar.operators.versions import expand_copies
 from nightjar.session import cut_lineage, run_concurrently
 from nightjar.sources.tables import conform
 
-LOG_SCHEMA = "extract_date date, status string, rows bigint, reasons array<string>"
+FEEDS = ("order_headers", "order_details")
+REPORT_SCHEMA = "extract_date date, rows bigint, reasons array<string>"
+LOG_SCHEMA = "extract_date date, status string, rows bigint, reasons array<string>, load_id string"
 
 
 class StagingStore:
@@ -39,7 +47,16 @@ class StagingStore:
         return f"{self.root}/{table}"
 
     def table(self, table: str) -> DataFrame | None:
-        return read_store(self.spark, self.path(table))
+        """The stored rows, or None; of a feed, only those of committed loads."""
+        stored = read_store(self.spark, self.path(table))
+        if stored is None or table not in FEEDS:
+            return stored
+        log = self.log(table)
+        if log is None:
+            return None
+        # One id per load, so the broadcast side grows by one row a night.
+        loads = F.broadcast(log.select("load_id").distinct())
+        return stored.join(loads, "load_id", "left_semi").drop("load_id")
 
     def table_or_empty(self, table: str) -> DataFrame:
         df = self.table(table)
@@ -55,7 +72,8 @@ class StagingStore:
         return None if log is None else log.select("extract_date").distinct()
 
     def append_log(self, table: str, entries: DataFrame) -> None:
-        entries.select(*[c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]).write.mode("append").parquet(
+        """Add log entries as one file (one row per extract date), so all of them appear or none."""
+        entries.select(*[c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_load_log/{table}"
         )
 
@@ -70,12 +88,12 @@ class StagingStore:
     def load_audit(self) -> DataFrame:
         """The load log of both feeds: (table_name, extract_date, status, rows, reasons)."""
         parts = []
-        for table in ("order_headers", "order_details"):
+        for table in FEEDS:
             log = self.log(table)
             if log is not None:
                 parts.append(log.select(F.lit(table).alias("table_name"), "extract_date", "status", "rows", "reasons"))
         if not parts:
-            return self.spark.createDataFrame([], "table_name string, " + LOG_SCHEMA)
+            return self.spark.createDataFrame([], "table_name string, " + LOG_SCHEMA).drop("load_id")
         return reduce(DataFrame.unionByName, parts)
 
     def keep_rejected(self, table: str, rows: DataFrame) -> None:
@@ -98,11 +116,35 @@ def load_reference_table(store: StagingStore, table: str, batch: DataFrame) -> i
     return load_table(store.spark, batch, table, store.path(table), parents)
 
 
-def _pending(feed: DataFrame, store: StagingStore, table: str) -> DataFrame:
+def _pending(feed: DataFrame, store: StagingStore, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``feed`` whose extract date is not logged yet, and those dates."""
     done = store.loaded_dates(table)
-    if done is None:
-        return feed
-    return feed.join(F.broadcast(done), utc_date(feed["extracted_at"]) == done["extract_date"], "left_anti")
+    if done is not None:
+        feed = feed.join(F.broadcast(done), utc_date(feed["extracted_at"]) == done["extract_date"], "left_anti")
+    return feed, cut_lineage(feed.select(utc_date("extracted_at").alias("extract_date")).distinct())
+
+
+def _whole_rows(rows: DataFrame, table: str, *extra: str) -> DataFrame:
+    """The declared columns of planned feed rows, collapsed copies repeated."""
+    columns = [*catalog.columns(table), *extra]
+    return expand_copies(rows.select(*columns, "copies")) if "copies" in rows.columns else rows.select(*columns)
+
+
+def _carry_out(store: StagingStore, table: str, plan: FeedLoadPlan, dates: DataFrame) -> DataFrame:
+    """Write a planned load and commit it by logging every one of its dates; returns the rejection report.
+
+    A date whose rows were all stored before is logged as stored with 0 rows.
+    """
+    load_id = f"load-{uuid.uuid4().hex}"
+    _whole_rows(plan.stored, table).write.mode("errorifexists").parquet(f"{store.path(table)}/load_id={load_id}")
+    store.keep_rejected(table, _whole_rows(plan.rejected_rows, table, "extract_date"))
+    entries = (
+        dates.join(_log_entries(plan), "extract_date", "left")
+        .withColumn("status", F.coalesce("status", F.lit("stored")))
+        .withColumn("rows", F.coalesce("rows", F.lit(0).cast("bigint")))
+    )
+    store.append_log(table, entries.withColumn("load_id", F.lit(load_id)))
+    return plan.report
 
 
 def _log_entries(plan: FeedLoadPlan) -> DataFrame:
@@ -128,20 +170,17 @@ def load_order_feed(store: StagingStore, headers: DataFrame, parents: dict[str,
     Foreign keys are checked against the staged customers, employees and
     shippers, or against ``parents`` when given.
     """
-    feed = _pending(conform(headers, "order_headers"), store, "order_headers")
-    stored = store.table("order_headers")
+    feed, dates = _pending(conform(headers, "order_headers"), store, "order_headers")
+    if dates.isEmpty():
+        return store.spark.createDataFrame([], REPORT_SCHEMA)
     plan = plan_header_feed(
         feed,
         _parent(store, parents, "customers"),
         _parent(store, parents, "employees"),
         _parent(store, parents, "shippers"),
-        stored_ids=stored,
+        stored_ids=store.table("order_headers"),
     )
-    entries = _log_entries(plan)
-    plan.stored.select(*catalog.columns("order_headers")).write.mode("append").parquet(store.path("order_headers"))
-    store.keep_rejected("order_headers", plan.rejected_rows.select(*catalog.columns("order_headers"), "extract_date"))
-    store.append_log("order_headers", entries)
-    return plan.report
+    return _carry_out(store, "order_headers", plan, dates)
 
 
 def load_line_feed(store: StagingStore, details: DataFrame, parents: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -150,16 +189,13 @@ def load_line_feed(store: StagingStore, details: DataFrame, parents: dict[str, D
     Orders are checked against the staged order headers; products against the
     staged products, or ``parents`` when given.
     """
-    feed = _pending(conform(details, "order_details"), store, "order_details")
+    feed, dates = _pending(conform(details, "order_details"), store, "order_details")
+    if dates.isEmpty():
+        return store.spark.createDataFrame([], REPORT_SCHEMA)
     orders = store.table_or_empty("order_headers").select("orderID", utc_date("extracted_at").alias("stored_on"))
     products = _parent(store, parents, "products")
     plan = plan_line_feed(feed, orders, products, stored_lines=store.table("order_details"))
-    entries = _log_entries(plan)
-    cols = catalog.columns("order_details")
-    expand_copies(plan.stored.select(*cols, "copies")).write.mode("append").parquet(store.path("order_details"))
-    store.keep_rejected("order_details", expand_copies(plan.rejected_rows.select(*cols, "extract_date", "copies")))
-    store.append_log("order_details", entries)
-    return plan.report
+    return _carry_out(store, "order_details", plan, dates)
 
 
 def load_levels() -> list[list[str]]:
@@ -196,11 +232,16 @@ def nightly_staging_load(store: StagingStore, sources: dict[str, DataFrame], max
     return store.row_counts(catalog.LOAD_ORDER)
 
 
-def rejected_batches(headers, details, customers, employees, shippers, products) -> DataFrame:
-    """Rejected (table, extract date) batches of a nightly load from an empty store."""
+def rejected_batches(store: StagingStore, headers, details, customers, employees, shippers, products) -> DataFrame:
+    """Rejected (table, extract date) batches of a nightly load from an empty store.
+
+    Their rows are kept in ``store`` for inspection; nothing else is written there.
+    """
     header_plan = plan_header_feed(headers, customers, employees, shippers)
     stored_on = header_plan.stored.select("orderID", F.col("extract_date").alias("stored_on"))
     line_plan = plan_line_feed(details, stored_on, products)
+    for table, plan in zip(FEEDS, (header_plan, line_plan)):
+        store.keep_rejected(table, _whole_rows(plan.rejected_rows, table, "extract_date"))
     cols = ["table_name", "extract_date", F.col("rows").cast("bigint").alias("rows"), "reasons"]
     return (
         header_plan.report.withColumn("table_name", F.lit("order_headers"))
