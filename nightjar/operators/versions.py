@@ -51,18 +51,25 @@ def line_copies(details: DataFrame) -> DataFrame:
     return details.groupBy(*LINE_KEY, "extracted_at").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def first_delivered_lines(details: DataFrame) -> DataFrame:
+def first_delivered_lines(details: DataFrame, of_orders: bool = False) -> DataFrame:
     """Order lines except those repeating a line delivered on an earlier UTC date.
 
     Two lines are the same when they are equal in all five value columns, NULLs
     equal.  Every copy delivered on the first date stays (as ``copies``); a
     line re-delivered on a later date is dropped; a corrected quantity is a new
     line.  Output: the five value columns, ``extracted_at`` and ``copies``.
+
+    With ``of_orders``, lines without an orderID are left out and the collapsed
+    rows are dealt by orderID, which serves both the search for first deliveries
+    and a following join with the orders.
     """
     w = Window.partitionBy(*LINE_KEY).orderBy(F.col("_extract_date"))
+    if of_orders:
+        lines = line_copies(details.where(F.col("orderID").isNotNull())).repartition("orderID")
+    else:
+        lines = line_copies(details)
     return (
-        line_copies(details)
-        .withColumn("_extract_date", utc_date("extracted_at"))
+        lines.withColumn("_extract_date", utc_date("extracted_at"))
         .withColumn("_first", F.rank().over(w))
         .where(F.col("_first") == 1)
         .drop("_extract_date", "_first")

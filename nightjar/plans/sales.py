@@ -74,7 +74,7 @@ def monthly_kpis(headers: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _month_lines(headers: DataFrame, details: DataFrame, order_columns: list[str]) -> DataFrame:
-    lines = first_delivered_lines(details)
+    lines = first_delivered_lines(details, of_orders=True)
     joined = order_lines(first_versions(headers), lines, ["orderDate", *order_columns])
     return joined.withColumn("revenue", weighted(line_revenue(), "copies"))
 
@@ -261,7 +261,7 @@ def sales_wide_fact(headers, details, products, categories, suppliers, employees
         .join(categories.select("categoryID", "categoryName"), "categoryID", "left")
         .join(suppliers.select("supplierID", F.col("companyName").alias("supplierName")), "supplierID", "left")
     )
-    lines = first_delivered_lines(details).join(orders, "orderID", "inner").join(product_dim, "productID", "left")
+    lines = first_delivered_lines(details, of_orders=True).join(orders, "orderID", "inner").join(product_dim, "productID", "left")
     out = lines.select(
         "orderID",
         "orderDate",

@@ -2,6 +2,7 @@
 
 import pytest
 
+from nightjar.operators.versions import first_delivered_lines, first_versions, order_lines
 from nightjar.plans import marts, sales
 from nightjar.sources.tables import Tables
 
@@ -57,3 +58,15 @@ def test_null_safe_key_matching_is_an_equi_join(spark, tables):
     for df in (plan.stored, pairs):
         text = plan_text(df)
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_order_join_reuses_the_partitioning_of_the_lines(spark, tables):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = first_delivered_lines(tables.order_details, of_orders=True)
+        text = plan_text(order_lines(first_versions(tables.order_headers), lines, ["orderDate"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text
+    # Lines: one exchange to collapse copies, one by order.  Headers: one by order.
+    assert text.count("Exchange hashpartitioning") == 3

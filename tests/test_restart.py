@@ -65,15 +65,18 @@ def _contents(spark, store):
     return found
 
 
+@pytest.fixture(scope="module")
+def clean_run(spark, feeds):
+    store = StagingStore(spark, tempfile.mkdtemp(prefix="nightjar-clean-"))
+    _load(store, feeds)
+    assert [r.orderID for r in store.table("order_headers").orderBy("orderID").collect()] == [1, 4]
+    assert store.log("order_headers").count() == store.log("order_details").count() == 4
+    return _contents(spark, store)
+
+
 @pytest.mark.parametrize("table", ["order_headers", "order_details"])
 @pytest.mark.parametrize("stopped_before", ["keep_rejected", "append_log"])
-def test_a_stopped_load_restarts_into_the_same_store(spark, feeds, monkeypatch, table, stopped_before):
-    clean = StagingStore(spark, tempfile.mkdtemp(prefix="nightjar-clean-"))
-    _load(clean, feeds)
-    want = _contents(spark, clean)
-    assert [r.orderID for r in clean.table("order_headers").orderBy("orderID").collect()] == [1, 4]
-    assert clean.log("order_headers").count() == clean.log("order_details").count() == 4
-
+def test_a_stopped_load_restarts_into_the_same_store(spark, feeds, clean_run, monkeypatch, table, stopped_before):
     store = StagingStore(spark, tempfile.mkdtemp(prefix="nightjar-stopped-"))
     original = getattr(StagingStore, stopped_before)
 
@@ -87,9 +90,9 @@ def test_a_stopped_load_restarts_into_the_same_store(spark, feeds, monkeypatch,
         with pytest.raises(OSError):
             _load(store, feeds)
     _load(store, feeds)
-    assert _contents(spark, store) == want
+    assert _contents(spark, store) == clean_run
     _load(store, feeds)
-    assert _contents(spark, store) == want
+    assert _contents(spark, store) == clean_run
 
 
 def test_a_second_night_adds_its_extracts(spark):
