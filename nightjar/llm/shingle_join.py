@@ -143,8 +143,8 @@ def _meetings(lists: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
 
 def near_texts(
     docs: DataFrame,
-    words: int = 3,
-    percent: int = 90,
+    words: int = 5,
+    percent: int = 80,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:

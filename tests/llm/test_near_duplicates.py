@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from nightjar.llm.near_vectors import near_vectors
 from nightjar.llm.passages import repeated_passages
@@ -42,15 +43,18 @@ def _made_up_texts():
     return [(i * 3, text, 7, "extra") for i, text in enumerate(rows)]
 
 
-def test_near_texts_equal_brute_force(spark):
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_near_texts_equal_brute_force(spark, size, percent):
     rows = _made_up_texts()
     sets = {}
     for doc_id, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets[doc_id] = set(zip(words, words[1:], words[2:])) if len(words) > 2 else {tuple(words)} - {()}
-    pairs = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) > 0]
+        shingles = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+        sets[doc_id] = shingles or {tuple(words)} - {()}
+    pairs = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
     root = _components(sets, pairs)
-    found = near_texts(spark.createDataFrame([*rows, (None, "no id here", 1, "")], DOCS)).collect()
+    docs = spark.createDataFrame([*rows, (None, "no id here", 1, "")], DOCS)
+    found = near_texts(docs, words=size, percent=percent).collect()
     assert sorted(tuple(r) for r in found if r.doc_id is not None) == [(i, len(sets[i]), root[i]) for i in sorted(sets)]
     assert [(r.n_shingles, r.component_id) for r in found if r.doc_id is None] == [(1, None)]
 
