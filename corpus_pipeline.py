@@ -27,9 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id.
 
+    Near-duplicates share 80% of their five-word shingles.
     Of rows that share an id, one stays.  Documents without text or id stay.
     """
-    found = near_texts(docs)
+    found = near_texts(docs, words=5, percent=80)
     per_id = found.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
     state = cut_lineage(per_id.agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("component")))
     copies = state.where("component <> _id").select("_id")
