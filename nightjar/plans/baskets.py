@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightjar.operators.itemsets import baskets, frequent_sets
+from nightjar.operators.itemsets import basket_items, frequent_sets
 from nightjar.session import cut_lineage
 
 PAIR_MIN_BASKETS = 20
@@ -16,9 +16,9 @@ PAIR_MIN_BASKETS = 20
 def basket_product_pairs(headers: DataFrame, details: DataFrame, min_baskets: int = PAIR_MIN_BASKETS) -> DataFrame:
     """Product pairs bought together in at least ``min_baskets`` orders, with
     support counts, confidence in both directions and lift."""
-    b = cut_lineage(baskets(headers, details))
-    n = b.count()
-    sets = frequent_sets(b, min_baskets, n)
+    bought = cut_lineage(basket_items(headers, details))
+    n = bought.select("orderID").distinct().count()
+    sets = frequent_sets(bought, min_baskets, max_size=2)
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_p"), F.col("support").alias("_with"))
     pairs = sets.where(F.size("items") == 2).select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("support").alias("both")
@@ -42,10 +42,10 @@ def frequent_product_sets(
     headers: DataFrame, details: DataFrame, min_baskets: int = 20, min_share: float = 0.001, max_size: int = 3
 ) -> DataFrame:
     """Sets of 1..max_size products contained in at least max(min_baskets, ceil(min_share * N)) baskets."""
-    b = cut_lineage(baskets(headers, details))
-    n = b.count()
+    bought = cut_lineage(basket_items(headers, details))
+    n = bought.select("orderID").distinct().count()
     threshold = max(min_baskets, math.ceil(min_share * n))
-    sets = frequent_sets(b, threshold, n).where(F.size("items") <= max_size)
+    sets = frequent_sets(bought, threshold, max_size)
     return sets.select(
         "items",
         F.size("items").cast("int").alias("set_size"),
