@@ -22,7 +22,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar import catalog
@@ -250,6 +250,22 @@ def rejected_batches(store: StagingStore, headers, details, customers, employees
     )
 
 
+def _id_range(size: int) -> Column:
+    """The orderID range that a row belongs to; rows without an orderID share range -1."""
+    return F.coalesce(F.floor(F.col("orderID") / F.lit(size)), F.lit(-1)).cast("bigint")
+
+
+def _replace_ranges(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` over the partitions of their ranges, each as a few files of even size."""
+    (
+        rows.hint("rebalance", "_range")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_range")
+        .parquet(path)
+    )
+
+
 class LatestOrderTable:
     """An order table holding the latest delivered version of each order.
 
@@ -297,7 +313,7 @@ class LatestOrderTable:
         done = self.merged_dates()
         if done is not None:
             feed = feed.join(F.broadcast(done), "extract_date", "left_anti")
-        feed = cut_lineage(feed.withColumn("_range", F.floor(F.col("orderID") / F.lit(self.range_size))))
+        feed = cut_lineage(feed.withColumn("_range", _id_range(self.range_size)))
         dates = feed.select("extract_date").distinct()
         n_dates = dates.count()
         if n_dates == 0:
@@ -310,12 +326,7 @@ class LatestOrderTable:
             incoming = touched.select(*incoming.columns).unionByName(incoming)
         # Materialized before the overwrite, which replaces the partitions it reads.
         merged = cut_lineage(merge_latest(None, incoming))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_range")
-            .parquet(f"{self.root}/data")
-        )
+        _replace_ranges(merged, f"{self.root}/data")
         dates.write.mode("append").parquet(f"{self.root}/_merge_log")
         return n_dates
 
@@ -323,12 +334,11 @@ class LatestOrderTable:
 class OrderHistoryTable:
     """The version history of every order, extended extract date by extract date.
 
-    Partitioned by orderID range like ``LatestOrderTable``.  Extending it with
-    new deliveries recomputes only the orders in the ranges they touch, from
-    those orders' stored versions (each stands for its first delivery; later
-    deliveries equal to it would collapse into it anyway) plus the new
-    deliveries, so the result equals a rebuild over the whole feed, also when
-    a delivery arrives out of order.
+    Partitioned by orderID range like ``LatestOrderTable``.  All deliveries are
+    kept beside the history.  New ones are added to them first, and the history of
+    the ranges they touch is then derived anew, so the result equals a rebuild
+    over the whole feed, also when a delivery arrives out of order.  Deliveries
+    added twice, after a stop, count once.
     """
 
     def __init__(self, spark: SparkSession, root: str, range_size: int = 1_000_000):
@@ -353,27 +363,15 @@ class OrderHistoryTable:
         feed = conform(headers, "order_headers").withColumn("extract_date", utc_date("extracted_at"))
         if log is not None:
             feed = feed.join(F.broadcast(log.select("extract_date").distinct()), "extract_date", "left_anti")
-        feed = cut_lineage(feed.withColumn("_range", F.floor(F.col("orderID") / F.lit(self.range_size))))
+        feed = cut_lineage(feed.withColumn("_range", _id_range(self.range_size)))
         dates = feed.select("extract_date").distinct()
         n_dates = dates.count()
         if n_dates == 0:
             return 0
-        deliveries = feed.drop("extract_date")
-        stored = self._stored()
-        if stored is not None:
-            ranges = deliveries.select("_range").distinct()
-            touched = stored.join(F.broadcast(ranges), "_range", "left_semi")
-            as_deliveries = touched.select(*catalog.ORDER_VALUE_COLUMNS, F.col("valid_from").alias("extracted_at"), "_range")
-            deliveries = as_deliveries.unionByName(deliveries)
-        history = order_version_history(deliveries.drop("_range")).withColumn(
-            "_range", F.floor(F.col("orderID") / F.lit(self.range_size))
-        )
-        history = cut_lineage(history)
-        (
-            history.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_range")
-            .parquet(f"{self.root}/data")
-        )
+        kept = f"{self.root}/deliveries"
+        feed.drop("extract_date").hint("rebalance", "_range").write.mode("append").partitionBy("_range").parquet(kept)
+        touched = self.spark.read.parquet(kept).join(F.broadcast(feed.select("_range").distinct()), "_range", "left_semi")
+        history = order_version_history(touched.drop("_range")).withColumn("_range", _id_range(self.range_size))
+        _replace_ranges(history, f"{self.root}/data")
         dates.write.mode("append").parquet(f"{self.root}/_extend_log")
         return n_dates
