@@ -33,7 +33,7 @@ from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed
 from nightjar.session import cut_lineage, scratch_path
 from nightjar.streaming import feeds
 from nightjar.streaming.feeds import run_available
-from nightjar.sources.files import read_csv, write_csv
+from nightjar.sources.files import read_csv, read_source_csv, write_csv
 from nightjar.sources.tables import Tables
 
 
@@ -200,6 +200,22 @@ def nightly_staging_load(spark: SparkSession, source_dir: str, output_root: str
     return staging.nightly_staging_load(store, {name: t[name] for name in catalog.LOAD_ORDER})
 
 
+def load_source_files(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Load all eleven tables from header CSV files (``<source_dir>/<table>.csv``); returns the stored orders.
+
+    Columns are matched by header name and missing-value markers become NULL.  A
+    value that does not fit its declared type raises before anything is stored.
+    Each file is parsed once.
+    """
+    store = StagingStore(spark, _root(spark, output_root, "staging"))
+    sources = {
+        name: cut_lineage(read_source_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", catalog.struct_type(name)))
+        for name in catalog.LOAD_ORDER
+    }
+    staging.nightly_staging_load(store, sources)
+    return store.table_or_empty("order_headers")
+
+
 # ---------------------------------------------------------------- exports and publish
 
 

@@ -116,3 +116,33 @@ def test_order_history_extends_night_by_night(spark, tmp_path):
     assert table.extend_pending(heads) == 0
     got = Counter(tuple(r) for r in table.table().select(*order_version_history(heads).columns).collect())
     assert got == Counter(tuple(r) for r in order_version_history(heads).collect())
+
+
+def test_late_delivery_gives_the_history_of_a_rebuild(spark, tmp_path):
+    from nightjar.plans.staging import OrderHistoryTable
+
+    from helpers import make, ts
+
+    def delivered(day, city):
+        return {"orderID": 7, "shipCity": city, "extracted_at": ts(f"2021-03-0{day}T01:00:00")}
+
+    table = OrderHistoryTable(spark, str(tmp_path / "history"))
+    table.extend_pending(make(spark, "order_headers", [delivered(1, "Elmfold"), delivered(3, "Elmfold")]))
+    table.extend_pending(make(spark, "order_headers", [delivered(2, "Tarn")]))
+    versions = table.table().orderBy("valid_from").collect()
+    assert [(v.shipCity, v.is_current) for v in versions] == [("Elmfold", False), ("Tarn", False), ("Elmfold", True)]
+
+
+def test_frequent_sets_equal_brute_force(spark):
+    import random
+    from itertools import combinations
+
+    from nightjar.operators.itemsets import frequent_sets
+
+    draw = random.Random(5)
+    baskets = [{min(draw.randrange(1, 12), draw.randrange(1, 12)) for _ in range(draw.randrange(1, 7))} for _ in range(80)]
+    counts = Counter(s for b in baskets for n in (1, 2, 3) for s in combinations(sorted(b), n))
+    items = spark.createDataFrame([(i, p) for i, b in enumerate(baskets) for p in b], "orderID long, productID long")
+    got = {tuple(r["items"]): r.support for r in frequent_sets(items, 4, 3).collect()}
+    assert got == {s: n for s, n in counts.items() if n >= 4}
+    assert any(len(s) == 3 for s in got)
