@@ -56,8 +56,9 @@ def _index(frequency: np.ndarray, words: int, percent: int):
             for part in slices(batch, "text"):
                 hashes, offsets = word_hashes(part.column("text"))
                 usual = frequency[(hashes >> shift).astype(np.int64)]
-                for k in range(1, words):  # a shingle is no more frequent than its rarest word
-                    usual[:-k] = np.minimum(usual[:-k], usual[k:])
+                rarest_word = usual.copy()  # a shingle is no more frequent than that
+                for k in range(1, words):
+                    rarest_word[:-k] = np.minimum(rarest_word[:-k], usual[k:])
                 sizes, x, y, rare = [], [], [], []
                 for i, shingles, first in shingle_sets(part.column("text"), words, (hashes, offsets)):
                     sizes.append(len(shingles))
@@ -65,7 +66,7 @@ def _index(frequency: np.ndarray, words: int, percent: int):
                     y.append(int(mix(shingles).sum().astype(np.int64)))
                     missed = len(shingles) - _shared_at_least(len(shingles), percent)
                     prefix = missed + _occurrences(len(shingles))
-                    rarest = np.lexsort((shingles, usual[first]))[:prefix]
+                    rarest = np.lexsort((shingles, rarest_word[first]))[:prefix]
                     rare.append(shingles[rarest].view(np.int64))
                 yield pa.record_batch(
                     {

@@ -43,9 +43,8 @@ def _made_up_texts():
     return [(i * 3, text, 7, "extra") for i, text in enumerate(rows)]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_near_texts_equal_brute_force(spark, size, percent):
-    rows = _made_up_texts()
+def _expected(rows, size, percent):
+    """(id, number of shingles, component) of each row, from all pairs."""
     sets = {}
     for doc_id, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -53,12 +52,35 @@ def test_near_texts_equal_brute_force(spark, size, percent):
         sets[doc_id] = shingles or {tuple(words)} - {()}
     pairs = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0]
     root = _components(sets, pairs)
+    return [(i, len(sets[i]), root[i]) for i in sorted(sets)]
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
+def test_near_texts_equal_brute_force(spark, size, percent):
+    rows = _made_up_texts()
     docs = spark.createDataFrame([*rows, (None, "no id here", 1, "")], DOCS)
     found = near_texts(docs, words=size, percent=percent).collect()
-    assert sorted(tuple(r) for r in found if r.doc_id is not None) == [(i, len(sets[i]), root[i]) for i in sorted(sets)]
+    assert sorted(tuple(r) for r in found if r.doc_id is not None) == _expected(rows, size, percent)
     assert [(r.n_shingles, r.component_id) for r in found if r.doc_id is None] == [(1, None)]
 
 
+@pytest.mark.parametrize(("size", "percent", "shingles", "added"), [(3, 90, 45, 5), (5, 80, 40, 10)])
+def test_rare_words_do_not_hide_a_link_at_the_threshold(spark, size, percent, shingles, added):
+    draw = random.Random(6)
+    words, weights = [f"w{i}" for i in range(300)], [1 / (i + 1) for i in range(300)]
+    texts = []
+    for family in range(60):
+        base = draw.choices(words, weights, k=shingles + size - 1)
+        rare = [f"rare{family}x{i}" for i in range(added)]
+        middle = draw.randrange(size, len(base) - size)
+        texts += [base, base + rare] if family % 2 else [base + base[:2], [*base[:middle], rare[0], *base[middle:], *base[:2]]]
+    rows = [(i, " ".join(text), 0, "") for i, text in enumerate(texts)]
+    expected = _expected(rows, size, percent)
+    assert sum(i != component for i, _, component in expected) > 20
+    found = near_texts(spark.createDataFrame(rows, DOCS), words=size, percent=percent).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_near_texts_of_an_empty_table(spark):
     assert near_texts(spark.createDataFrame([], DOCS)).collect() == []
 
