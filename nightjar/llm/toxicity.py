@@ -32,7 +32,8 @@ PARTING = " .-_*~'’,/\\·"
 SUBSTITUTED, PARTED, KEPT_SIGN = 1.5, 0.7, 3.0
 #: Letters a-z have their own symbols in the character model; other letters share the next 37.
 SYMBOLS = 64
-LONGEST = 40
+#: Readings of longer strings are not remembered; such strings rarely come again.
+REMEMBERED = 40
 
 _SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){2,}(?!\w)")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
@@ -89,9 +90,9 @@ def _readings(text: str) -> list[list[tuple[str, float]]]:
 
 def restore(text: str, logs: list) -> str:
     """The most likely original of a lower-case string: words parted by single blanks."""
-    paths = {(0, 0): (0.0, "")}
+    paths = {(0, 0): (0.0, None)}  # what a path said is a chain from its end, so long strings take linear time
     for options in [*_readings(text), [(" ", 0.0)]]:
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, said) in paths.items():
             for reading, cost in options:
                 total, x, y = score - cost, a, b
@@ -101,9 +102,13 @@ def restore(text: str, logs: list) -> str:
                         total += logs[x][y][symbol]
                         x, y = y, symbol
                 if (x, y) not in following or total > following[x, y][0]:
-                    following[x, y] = total, said + reading
+                    following[x, y] = total, (said, reading)
         paths = following
-    return " ".join(max(paths.values())[1].split())
+    said, readings = max(paths.values(), key=lambda path: path[0])[1], []
+    while said:
+        said, reading = said
+        readings.append(reading)
+    return " ".join("".join(reversed(readings)).split())
 
 
 class Reader:
@@ -113,6 +118,8 @@ class Reader:
         self.logs, self.known = logs, {}
 
     def _restored(self, string: str) -> list[str]:
+        if len(string) > REMEMBERED:
+            return restore(string, self.logs).split()
         words = self.known.get(string)
         if words is None:
             if len(self.known) > 200_000:
@@ -131,14 +138,13 @@ class Reader:
             if not bare.isalpha() or string[0] in LOOKALIKES or string[-1] in LOOKALIKES:
                 letters = _LETTERS.findall(string)
                 words.update(letters)
-                if letters and len(string) <= LONGEST:
+                if letters:
                     words.update(self._restored(string))
         if _REPEATED.search(text):
-            for word in [w for w in words if len(w) <= LONGEST and _REPEATED.search(w)]:
+            for word in [w for w in words if _REPEATED.search(w)]:
                 words.update(self._restored(word))
         for spaced in _SPACED.finditer(text):
-            for at in range(0, spaced.end() - spaced.start(), LONGEST):
-                words.update(self._restored(spaced[0][at : at + LONGEST]))
+            words.update(self._restored(spaced[0]))
         return words
 
 

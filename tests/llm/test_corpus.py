@@ -11,7 +11,7 @@ from nightjar.llm.disclosure import find_personal_data, mask_spans, masked_docum
 from nightjar.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from nightjar.llm.packing import PackingPlan, pack_documents
 from nightjar.llm.quality import score_quality
-from nightjar.llm.toxicity import CharacterModel, _logistic, restore, score_toxicity
+from nightjar.llm.toxicity import CharacterModel, Reader, _logistic, restore, score_toxicity
 
 DOCS = "doc_id long, text string, source string, taken int"
 
@@ -97,6 +97,12 @@ def test_disguised_words_are_restored(spark):
     logs = CharacterModel(_docs(spark, [(t, "s") for t in texts]).select("text")).logs
     for disguised in ("1d10t", "i d i o t", "idiooot", "id!ot"):
         assert restore(disguised, logs) == "idiot"
+    # long disguises, made up for the test
+    read = Reader(logs)
+    for before in range(6):
+        assert "idiot" in read(" ".join("trash" * before + "idiot" + "trash" * 3))
+    assert "idiot" in read("idi" + "o" * 90 + "t")
+    assert "idiot" in read("it-is-a-list-of-trash-it-is-a-list-of-trash-1d10t")
 
 
 @pytest.mark.parametrize("score, column", [(score_quality, "quality"), (score_toxicity, "toxic")])
