@@ -154,6 +154,32 @@ def _evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
     return float(np.log(a / (all_toxic + 1)) - np.log(b / (all_clean + 1)) - 2 * np.sqrt(1 / a + 1 / b))
 
 
+def telling_counts(shapes: dict[tuple[int, int], int], all_toxic: int, all_clean: int, false_share: float) -> set[tuple[int, int]]:
+    """The (toxic, all) document counts that mark a word as toxic rather than lucky.
+
+    ``shapes`` has the number of words with each pair of counts.  A word that ignores the labels
+    reaches its toxic count with a hypergeometric chance; of the words that
+    are told toxic, a share of ``false_share`` at most is expected to be lucky (Benjamini-Hochberg).
+    """
+    logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, all_toxic + all_clean + 1)))])
+
+    def ways(n: int, k: np.ndarray) -> np.ndarray:
+        return logs[n] - logs[k] - logs[n - k]
+
+    chances = []
+    for toxic, documents in shapes:
+        k = np.arange(max(toxic, documents - all_clean), min(documents, all_toxic) + 1)
+        chance = np.exp(ways(all_toxic, k) + ways(all_clean, documents - k) - ways(all_toxic + all_clean, np.array(documents)))
+        chances.append((float(chance.sum()), toxic, documents))
+    chances.sort()
+    tested, passed, last = sum(shapes.values()), 0, 0
+    for place, (chance, *shape) in enumerate(chances, 1):
+        passed += shapes[tuple(shape)]
+        if chance * tested <= false_share * passed:
+            last = place
+    return {(toxic, documents) for _, toxic, documents in chances[:last]}
+
+
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic fit with one input: Newton's method with a weak prior.
 
@@ -185,15 +211,15 @@ def score_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     max_labelled: int = 10_000,
-    min_toxic: float = 0.02,
+    false_share: float = 0.01,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The probability, for every document, that it is toxic.
 
     ``labels`` has the id and a 0/1 label of some documents.  At most ``max_labelled`` of them teach
-    which words are toxic (those in a share of ``min_toxic`` of the toxic documents, three at least) and what they weigh; the
-    character model covers all documents.  Returns one row per input row with its id
+    which words are toxic and what they weigh; at most a share of ``false_share`` of these words is
+    expected to be there by chance.  The character model covers all documents.  Returns one row per input row with its id
     and ``score``.  Only the text counts; NULL and empty texts have no toxic words.  Without
     labels of both kinds every score is the share of ones.  Further columns are ignored.
     """
@@ -217,10 +243,15 @@ def score_toxicity(
     slope, offset = 0.0, float(np.log((toxic + 0.5) / (clean + 0.5)))
     if toxic and clean:
         each = sample.select("label", F.explode("words").alias("word")).groupBy("word")
-        counts = each.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).where(F.col("toxic") >= max(3, min_toxic * toxic))
-        for row in counts.collect():  # bounded by the sample
+        counts = each.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all"))
+        shapes = {(row["toxic"], row["all"]): row["count"] for row in counts.groupBy("toxic", "all").count().collect()}
+        telling = telling_counts(shapes, toxic, clean, false_share)
+        least = min((t for t, _ in telling), default=toxic + 1)
+        for row in counts.where(F.col("toxic") >= least).collect():  # bounded by the sample
+            if (row["toxic"], row["all"]) not in telling:
+                continue
             weight = _evidence(row["toxic"], row["all"] - row["toxic"], toxic, clean)
-            if weight > 1:
+            if weight > 0:
                 weights[row["word"]] = weight
         listed = F.array(*(F.lit(w) for w in sorted(weights))) if weights else F.array().cast("array<string>")
         held = sample.select("label", F.array_intersect("words", listed).alias("words")).toPandas()
