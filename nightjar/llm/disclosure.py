@@ -5,7 +5,8 @@ is not enough where a word stands next to one particular number or address and h
 anywhere else: whoever reads the word knows what was masked.  Co-occurrence in the
 corpus measures this.  With n(t) occurrences of a word t, of which n(t, e) are close to the
 value e, the word leaves -log2(n(t, e) / n(t)) bits of doubt about e; a word that leaves
-too little is removed with the value.
+too little is removed with the value.  A rare word has to stand somewhere, so the doubt grows
+by the chance that some word as rare as t meets e as often without any relation to it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightjar.llm.totals import HashFilter
 from nightjar.llm.words import slices, word_hashes
 from nightjar.session import cut_lineage
 
@@ -134,34 +134,43 @@ def _scan(batches):
             yield pa.record_batch({**columns, "spans": pa.array(spans, kinds), "near": pa.array(near, places)})
 
 
-def disclosing_words(texts: DataFrame, near: DataFrame, max_doubt: float, min_texts: int) -> DataFrame:
-    """(value, word) pairs where the word leaves at most ``max_doubt`` bits of doubt about the value.
+def judged_words(texts: DataFrame, near: DataFrame) -> DataFrame:
+    """(value, word, doubt): the bits of doubt that each close word leaves about its value.
 
     ``near`` has one row per text, value and close word.  Occurrences are counted in
-    all ``texts``.  Pairs seen in fewer than ``min_texts`` different texts are chance.
+    all ``texts``.  Every pair is judged; the doubt is infinite where chance explains it.
     """
-    pairs = near.groupBy("value", "word").agg(
-        F.sum("copies").alias("together"), F.count_distinct("text_key").alias("texts")
-    )
-    pairs = cut_lineage(pairs.where(F.col("texts") >= min_texts).select("value", "word", "together"))
-    wanted = HashFilter(pairs.select("word"))
 
     def count(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes = word_hashes(part.column("text"))[0].view(np.int64)
-                words, counts = np.unique(hashes[wanted(hashes)], return_counts=True)
+                words, counts = np.unique(word_hashes(part.column("text"))[0].view(np.int64), return_counts=True)
                 yield pa.record_batch({"word": words, "n": counts})
 
     totals = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    doubt = -F.log2(F.col("together") / F.col("n"))
-    return pairs.join(totals, "word").where(doubt <= max_doubt).select("value", "word")
+    totals = cut_lineage(totals)
+    as_rare = cut_lineage(totals.groupBy("n").agg(F.count(F.lit(1)).alias("as_rare")))
+    places = as_rare.agg(F.sum(F.col("n") * F.col("as_rare"))).first()[0] or 1
+
+    pairs = near.groupBy("value", "word").agg(
+        F.sum("copies").alias("together"), F.count_distinct("text_key").alias("texts")
+    )
+    close = near.groupBy("value", "text_key", "start").agg(F.first("copies").alias("copies"))
+    close = close.groupBy("value").agg((F.sum("copies") / places).alias("close"))
+    pairs = pairs.join(totals, "word").where("together <= n").join(as_rare, "n").join(close, "value")
+    # Chernoff's bound for n places of which a share falls close to the value; a text counts as one meeting
+    share, rest = F.col("texts") / F.col("n"), 1 - F.col("texts") / F.col("n")
+    apart = share * F.log(share / F.col("close"))
+    apart += F.when(rest > 0, rest * F.log(rest / (1 - F.col("close")))).otherwise(0.0)
+    chance = F.when(share > F.col("close"), F.col("as_rare") * F.exp(-F.col("n") * apart)).otherwise(1.0)
+    known = F.col("together") / F.col("n") * (1 - chance)
+    doubt = F.when(chance < 1, -F.log2(known)).otherwise(float("inf"))
+    return pairs.select("value", "word", doubt.alias("doubt"))
 
 
 def find_personal_data(
     docs: DataFrame,
     max_doubt: float = 0.5,
-    min_texts: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -170,8 +179,7 @@ def find_personal_data(
     Returns one row per input row: its id; ``text_key``, a digest of its text; and ``spans``, an
     array of (start, end, kind) by start, then kind.  Positions are characters, end
     exclusive.  Kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``, the last for
-    words close to a value that leave at most ``max_doubt`` bits of doubt about it,
-    if word and value meet in ``min_texts`` different texts or more.
+    words close to a value that leave at most ``max_doubt`` bits of doubt about it.
 
     A NULL text counts as empty.  Spans depend on the text only, so equal rows have
     equal spans.  Further columns are ignored.
@@ -185,7 +193,7 @@ def find_personal_data(
     distinct = found.where(F.size("near") > 0).groupBy("text_key")
     distinct = cut_lineage(distinct.agg(F.count(F.lit(1)).alias("copies"), F.first("near").alias("near")))
     near = distinct.select("text_key", "copies", F.inline("near")).dropDuplicates(["text_key", "value", "word", "start"])
-    disclosing = disclosing_words(texts, near, max_doubt, min_texts)
+    disclosing = judged_words(texts, near).where(F.col("doubt") <= max_doubt).select("value", "word")
     terms = near.join(disclosing, ["value", "word"]).select("text_key", F.struct("start", "end", F.lit(TERM).alias("kind")).alias("term"))
     terms = terms.groupBy("text_key").agg(F.collect_set("term").alias("terms"))
 

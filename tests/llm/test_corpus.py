@@ -82,6 +82,18 @@ def test_a_word_that_gives_a_number_away_is_found(spark):
     assert masked[3] == "note 3 from <TERM> <EMAIL> today 21" and masked[59] is None and len(masked) == len(rows)
 
 
+@pytest.mark.parametrize("meetings", [1, 2, 4])
+def test_a_word_seen_few_times_beside_one_number_is_found(spark, meetings):
+    # made up for the test: a nickname that stands only beside one number, among common words
+    common = "we met there again and then went home by the old road"
+    rows = [(f"{common} {'again ' * i} call zorblax +1 555 010 9999 {common}", "s") for i in range(meetings)]
+    rows += [(f"{common} call +1 555 010 {1000 + i} {common}", "s") for i in range(40)] + [(common, "s")] * 200
+    spans = {r.doc_id: r.spans for r in find_personal_data(_docs(spark, rows)).collect()}
+    for i in range(meetings):
+        assert [rows[i][0][s.start : s.end] for s in spans[i]] == ["zorblax", "+1 555 010 9999"]
+    assert all(len(spans[i]) == 1 for i in range(meetings, meetings + 40))
+
+
 def test_only_the_longest_snapshot_is_rendered(spark):
     # made-up chat turns
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "bye")]
