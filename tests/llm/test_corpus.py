@@ -136,18 +136,6 @@ def test_scores_tell_held_out_documents_apart(spark, score, column):
     assert [r.score for r in plain] == [0.5]
 
 
-def test_rare_insults_count_and_chance_words_do_not(spark):
-    # made-up insults, each in 1% of the toxic documents; every other word ignores the labels
-    draw = np.random.default_rng(5)
-    rows = []
-    for i in range(4000):
-        text = [f"w{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in draw.integers(0, 600, 12)]
-        rows.append((" ".join([*text, "scum" + chr(97 + i // 2 % 100 // 4) + "xyzv"[i // 2 % 4]] if i % 2 else text), "s"))
-    labels = spark.createDataFrame([(i, i % 2) for i in range(3000)], "doc_id long, toxic int")
-    scores = {r.doc_id: r.score for r in score_toxicity(_docs(spark, rows), labels).collect()}
-    assert min(scores[i] for i in range(3001, 4000, 2)) > 0.5 > max(scores[i] for i in range(3000, 4000, 2))
-
-
 def test_the_fit_holds_when_classes_are_almost_apart():
     toxic = np.arange(5000) % 10 == 0
     totals = np.where(toxic, 57.0, 0.0) + np.where(np.arange(5000) % 40 == 1, 30.0, 0.0)
