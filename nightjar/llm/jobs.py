@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from nightjar.llm.chat import chat_transcripts
 from nightjar.llm.disclosure import KINDS, find_personal_data
+from nightjar.llm.hard_negatives import hard_negatives
+from nightjar.llm.lines import drop_repeated_lines
+from nightjar.llm.manifest import prove_records, record_digest
 from nightjar.llm.mixing import cyclic_weights, mix_sources
 from nightjar.llm.near_vectors import near_vectors
 from nightjar.llm.packing import pack_documents
@@ -98,3 +101,37 @@ def passages_to_remove(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products for every hundredth vector."""
     return top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text without the lines that ten documents or more hold, as a digest."""
+    left = drop_repeated_lines(_table(spark, folder, "documents"), min_documents=10, keep_first=False)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh row counts under the next label."""
+    key, label = F.col("vec_id"), F.col("label")
+    label = F.when(key % 7 == 0, (label + 1) % 10).otherwise(label)
+    return hard_negatives(_table(spark, folder, "embeddings"), key % 50 == 0, label)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs for all documents, checked against a copy in which every fifth text lost its capitals."""
+    docs = _table(spark, folder, "documents")
+    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    changed = F.when(fold(F.col("doc_id"), 5) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+
+    def digest(text: Column) -> Column:
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    proved = prove_records(docs, digest(F.col("text")), digest(changed))
+
+    def shown(name: str) -> Column:
+        return F.lower(F.hex(name)).alias(name)
+
+    return proved.select(
+        "doc_id", shown("leaf"), shown("subroot"), shown("root"),
+        F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"), shown("folded_root"),
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
