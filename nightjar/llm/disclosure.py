@@ -12,7 +12,7 @@ by the chance that some word as rare as t meets e as often without any relation
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,12 @@ TERM = "term"
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _NO_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
-_IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")  # a match never starts inside a number, so long ones are read once
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Words on either side of a value that count as close to it.
 CLOSE_WORDS = 5
-#: Characters searched for those words.
-CLOSE_CHARACTERS = 200
 
 
 def _digits(text: str) -> list[int]:
@@ -89,12 +87,12 @@ def _short(address: str) -> list[str]:
 def _close_words(text: str, spans: list[tuple[int, int, int]]):
     """(number of the span, start, end) of the words close to each value."""
     starts = [s[0] for s in spans]
+    words = [m.span() for m in _WORD.finditer(text)]
+    begins, ends = [a for a, _ in words], [b for _, b in words]
     for n, (start, end, _) in enumerate(spans):
-        low = max(0, start - CLOSE_CHARACTERS)
-        before = [m.span() for m in _WORD.finditer(text, low, start)][1 if low else 0 :][-CLOSE_WORDS:]
-        high = min(len(text), end + CLOSE_CHARACTERS)
-        after = [m.span() for m in _WORD.finditer(text, end, high)]
-        after = (after[:-1] if high < len(text) else after)[:CLOSE_WORDS]
+        last, first = bisect_left(begins, start), bisect_right(ends, end)
+        before = [(a, min(b, start)) for a, b in words[max(0, last - CLOSE_WORDS) : last]]
+        after = [(max(a, end), b) for a, b in words[first : first + CLOSE_WORDS]]
         for a, b in before + after:
             near = bisect_left(starts, b)
             if not any(spans[i][1] > a for i in range(max(0, near - len(KINDS)), near)):

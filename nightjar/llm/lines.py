@@ -25,6 +25,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 BITS_PER_LINE, PLACES = 8, 2
 #: A filter has 2 ** 16 to 2 ** 28 bits.  With more lines than fit, more of them are counted; the result is the same.
 SMALLEST, LARGEST = 16, 28
+#: A line with more than this share of all suspected lines is common; fewer than 1 / COMMON lines can be.
+COMMON = 1e-3
 
 
 def line_key(line: str) -> bytes:
@@ -152,9 +154,11 @@ def drop_repeated_lines(
 
     first = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("document"))).getField("document")
     repeated = suspected.groupBy("key").agg(F.count(F.lit(1)).alias("documents"), first.alias("first"))
-    repeated = repeated.where(F.col("documents") >= min_documents).select("key", "first")
-    # A line of very many documents is a skewed key here; Spark splits it, as the other side has one row for it.
-    found = suspected.select("document", "line", "key").join(repeated, "key")
+    repeated = cut_lineage(repeated.where(F.col("documents") >= min_documents))
+    # The few lines of very many documents are broadcast, so none of them is gathered in one task.
+    common = F.col("documents") > COMMON * suspected.count()
+    often, seldom = (F.broadcast(repeated.where(common)), repeated.where(~common))
+    found = suspected.join(often, "key").unionByName(suspected.join(often, "key", "left_anti").join(seldom, "key"))
     stays = F.when(F.lit(keep_first) & (F.col("first") == F.col("document")), F.col("line"))
     found = found.groupBy("document").agg(F.collect_set("line").alias("dropped"), F.collect_set(stays).alias("kept"))
     cleaned = texts.join(found, "document", "left").select("id", "text", "dropped", "kept")

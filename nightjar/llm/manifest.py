@@ -27,10 +27,10 @@ TOP = -1
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = """
-WITH RECURSIVE climb (records, folded, siblings, subroot, digest, parent, place) AS (
-    SELECT records, folded, CAST('' AS BINARY), CAST(NULL AS BINARY), digest, parent, place FROM {runs}
+WITH RECURSIVE climb (ids, leaves, folded, siblings, subroot, digest, parent, place) AS (
+    SELECT ids, leaves, folded, CAST('' AS BINARY), CAST(NULL AS BINARY), digest, parent, place FROM {runs}
     UNION ALL
-    SELECT c.records,
+    SELECT c.ids, c.leaves,
            transform(c.folded, f -> unhex(sha2(lower(hex(concat(
                substring(n.children, 1, 32 * c.place), f, substring(n.children, 32 * c.place + 33)))), 256))),
            concat(c.siblings, substring(n.children, 1, 32 * c.place), substring(n.children, 32 * c.place + 33)),
@@ -38,7 +38,7 @@ WITH RECURSIVE climb (records, folded, siblings, subroot, digest, parent, place)
            n.digest, n.parent, n.place
     FROM climb c JOIN {nodes} n ON n.node = c.parent
 )
-SELECT records, folded, siblings, coalesce(subroot, digest) AS subroot, digest AS root FROM climb WHERE parent IS NULL
+SELECT ids, leaves, folded, siblings, coalesce(subroot, digest) AS subroot, digest AS root FROM climb WHERE parent IS NULL
 """
 
 
@@ -99,6 +99,12 @@ def _levels(nodes: DataFrame, level: int = 0) -> Iterator[DataFrame]:
         yield nodes
 
 
+def _beside(digests: Column, place: Column) -> tuple[Column, Column]:
+    """The digests laid end to end before and after the one at ``place``."""
+    before = F.substring(digests, F.lit(1), 32 * place)
+    return before, F.substring(digests, 32 * place + 33, F.lit(32 * FANOUT))
+
+
 @contextmanager
 def _unlimited_recursion(spark: SparkSession):
     """Lift Spark's limit of a million rows from recursive queries; they end at the root anyway."""
@@ -166,28 +172,32 @@ def prove_records(
     no_nodes = spark.createDataFrame([], "node string, tree long, children binary, digest binary, parent string, place int")
     nodes = cut_lineage(_union(upper)) if upper else no_nodes
 
-    record = F.struct((number % FANOUT).cast("int").alias("place"), "id", F.col("digest").alias("leaf"), "found")
+    # what a run's records share is carried once: a long row would be shuffled again on every level
+    record = F.struct((number % FANOUT).alias("place"), "id", "digest", "found")
     runs = records.groupBy("tree", F.floor(number / FANOUT).cast("long").alias("number"))
-    runs = runs.agg(F.array_sort(F.collect_list(record)).alias("records"), F.first("size").alias("leaves"))
-    children = F.aggregate("records", F.lit(b""), lambda all_, r: F.concat(all_, r["leaf"]))
-    runs = runs.withColumn("children", children).withColumn("size", F.ceil(F.col("leaves") / FANOUT).cast("long"))
-
-    def without(r: Column, instead: Column) -> Column:
-        """The run's digests with that of record ``r`` replaced."""
-        before = F.substring(F.col("children"), F.lit(1), 32 * r["place"])
-        return F.concat(before, instead, F.substring(F.col("children"), 32 * r["place"] + 33, F.lit(32 * FANOUT)))
-
-    alone = F.col("leaves") == 1
-    folded = F.transform("records", lambda r: F.when(alone, r["found"]).otherwise(_hashed(without(r, r["found"]))))
-    kept = F.transform("records", lambda r: F.struct(r["id"].alias("id"), r["leaf"].alias("leaf"), without(r, F.lit(b"")).alias("beside")))
-    top = F.when(alone, F.col("children")).otherwise(_hashed(F.col("children")))
-    runs = runs.withColumn("level", F.lit(1)).select(kept.alias("records"), folded.alias("folded"), top.alias("digest"), *links)
+    runs = runs.agg(F.array_sort(F.collect_list(record)).alias("records"), F.first("size").alias("rows"))
+    leaves = F.aggregate("records", F.lit(b""), lambda all_, r: F.concat(all_, r["digest"]))
+    runs = runs.withColumn("leaves", leaves).withColumn("size", F.ceil(F.col("rows") / FANOUT).cast("long"))
+    alone = F.col("rows") == 1
+
+    def folded(r: Column, place: Column) -> Column:
+        before, after = _beside(F.col("leaves"), place)
+        return F.when(alone, r["found"]).otherwise(_hashed(F.concat(before, r["found"], after)))
+
+    top = F.when(alone, F.col("leaves")).otherwise(_hashed(F.col("leaves")))
+    runs = runs.withColumn("level", F.lit(1)).select(
+        F.col("records.id").alias("ids"), "leaves", F.transform("records", folded).alias("folded"), top.alias("digest"), *links
+    )
 
     with _unlimited_recursion(spark):
         climbed = cut_lineage(spark.sql(CLIMB, runs=runs, nodes=nodes))
-    each = climbed.select(F.inline(F.arrays_zip("records", "folded")), "siblings", "subroot", "root")
-    proof = F.concat("records.beside", "siblings")
+    one = F.posexplode(F.arrays_zip("ids", "folded")).alias("at", "record")
+    each = climbed.select(one, "leaves", "siblings", "subroot", "root")
     return each.select(
-        F.col("records.id").alias(id_column), F.col("records.leaf").alias("leaf"), "subroot", "root",
-        proof.alias("proof"), F.col("folded").alias("folded_root"),
+        F.col("record.ids").alias(id_column),
+        F.substring("leaves", 32 * F.col("at") + 1, F.lit(32)).alias("leaf"),
+        "subroot",
+        "root",
+        F.concat(*_beside(F.col("leaves"), F.col("at")), "siblings").alias("proof"),
+        F.col("record.folded").alias("folded_root"),
     )

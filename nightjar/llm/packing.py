@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightjar.llm.tokens import WordEncoder
+from nightjar.llm.tokens import SLICE_BYTES, WordEncoder
 from nightjar.llm.words import slices
 from nightjar.session import cut_lineage
 
@@ -149,7 +149,7 @@ def _pieces(length: int, end_id: int, folder: str | None, payload: str, batches)
     encoder, task = WordEncoder(folder), TaskContext.get().partitionId()
     seen = [0] * (length + 1)
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             out = {n: [] for n in ("row", "piece", "start", "length", payload, "place")}
             for row, ids in enumerate(encoder.encode(part.column("text"))):
                 raw = np.append(ids, end_id).astype("<u4").tobytes()

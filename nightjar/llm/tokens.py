@@ -7,7 +7,7 @@ up by hash; only words not seen lately are encoded.  Other texts are encoded who
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from array import array
 
@@ -26,18 +26,29 @@ IRREGULAR = (
     r"[\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
     r"|[ \n][ \n]|\A[ \n]|[ \n]\z|<\|endoftext\|>"
 )
-CACHED_WORDS = 600_000
+#: Words whose ids are remembered, and text encoded at a time; both bound a worker's memory.
+CACHED_WORDS, SLICE_BYTES = 50_000, 1 << 20
+
+
+def _signs() -> dict[str, int]:
+    """How vocabulary files spell bytes: printable Latin-1 signs as themselves, the others from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(0x100 + n): b for n, b in enumerate(others)}
 
 
 class WordEncoder:
-    """Encodes batches of texts with the rank file ``byte_bpe_50k.tiktoken`` in ``folder``."""
+    """Encodes batches of texts with the vocabulary ``byte_bpe_50k.json`` in ``folder``."""
 
     def __init__(self, folder: str | None = None):
         import tiktoken
 
-        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        signs = _signs()
+        # ids rise in the order of the merges, so they serve as ranks
+        ranks = {bytes(map(signs.__getitem__, t)): i for t, i in vocabulary.items() if t not in SPECIAL}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self.known: dict[int, bytes] = {}
 

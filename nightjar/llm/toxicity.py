@@ -9,8 +9,9 @@ labelled toxic documents hold more often than others then weigh in the score.
 
 from __future__ import annotations
 
+import heapq
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ SUBSTITUTED, PARTED, KEPT_SIGN = 1.5, 0.7, 3.0
 SYMBOLS = 64
 #: Readings of longer strings are not remembered; such strings rarely come again.
 REMEMBERED = 40
+#: Toxic documents that a word needs at least, and how many words each of them can speak for.
+FEWEST, SPEAKS_FOR = 3, 3
 
 _SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){2,}(?!\w)")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
@@ -154,6 +157,45 @@ def _evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
     return float(np.log(a / (all_toxic + 1)) - np.log(b / (all_clean + 1)) - 2 * np.sqrt(1 / a + 1 / b))
 
 
+def toxic_words(documents: list[tuple[int, list[str]]]) -> dict[str, float]:
+    """The words that mark toxic documents, with their evidence, from (label, words) of labelled documents.
+
+    The strongest word comes first.  A toxic document speaks for its first few words only,
+    and a later word needs enough of the others.  Words that just happen to stand in the same
+    documents as an insult, as those of near-copies do, are thus passed over.
+    """
+    holders, clean = defaultdict(list), Counter()
+    for i, (label, words) in enumerate(documents):
+        if label:
+            for word in words:
+                holders[word].append(i)
+        else:
+            clean.update(words)
+    sizes = Counter(label for label, _ in documents)
+    votes = [SPEAKS_FOR] * len(documents)
+
+    def evidence(word: str) -> float:
+        toxic = sum(votes[i] > 0 for i in holders[word])
+        return _evidence(toxic, clean[word], sizes[1], sizes[0]) if toxic >= FEWEST else 0.0
+
+    full = {word: evidence(word) for word in holders}
+    waiting = [(-weight, word) for word, weight in full.items() if weight > 1]
+    heapq.heapify(waiting)
+    chosen = {}
+    while waiting:
+        _, word = heapq.heappop(waiting)
+        left = evidence(word)
+        if left <= 1:
+            continue
+        if waiting and (-left, word) > waiting[0]:
+            heapq.heappush(waiting, (-left, word))
+            continue
+        chosen[word] = full[word]
+        for i in holders[word]:
+            votes[i] -= 1
+    return chosen
+
+
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic fit with one input: Newton's method with a weak prior.
 
@@ -185,15 +227,13 @@ def score_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     max_labelled: int = 10_000,
-    min_toxic: float = 0.02,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The probability, for every document, that it is toxic.
 
     ``labels`` has the id and a 0/1 label of some documents.  At most ``max_labelled`` of them teach
-    which words are toxic (those in a share of ``min_toxic`` of the toxic documents, three at least) and what they weigh; the
-    character model covers all documents.  Returns one row per input row with its id
+    which words are toxic and what they weigh; the character model covers all documents.  Returns one row per input row with its id
     and ``score``.  Only the text counts; NULL and empty texts have no toxic words.  Without
     labels of both kinds every score is the share of ones.  Further columns are ignored.
     """
@@ -217,14 +257,14 @@ def score_toxicity(
     slope, offset = 0.0, float(np.log((toxic + 0.5) / (clean + 0.5)))
     if toxic and clean:
         each = sample.select("label", F.explode("words").alias("word")).groupBy("word")
-        counts = each.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).where(F.col("toxic") >= max(3, min_toxic * toxic))
-        for row in counts.collect():  # bounded by the sample
-            weight = _evidence(row["toxic"], row["all"] - row["toxic"], toxic, clean)
-            if weight > 1:
-                weights[row["word"]] = weight
-        listed = F.array(*(F.lit(w) for w in sorted(weights))) if weights else F.array().cast("array<string>")
+        counts = each.agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all")).where(F.col("toxic") >= FEWEST)
+        likely = [  # bounded by the sample, like all that follows
+            r["word"] for r in counts.collect() if _evidence(r["toxic"], r["all"] - r["toxic"], toxic, clean) > 1
+        ]
+        listed = F.array(*(F.lit(w) for w in sorted(likely))) if likely else F.array().cast("array<string>")
         held = sample.select("label", F.array_intersect("words", listed).alias("words")).toPandas()
-        totals = np.array([sum(weights[w] for w in ws) for ws in held["words"]], float)
+        weights = toxic_words(list(zip(held["label"], held["words"])))
+        totals = np.array([sum(weights.get(w, 0) for w in ws) for ws in held["words"]], float)
         slope, offset = _logistic(totals, held["label"].to_numpy(float))
     sample.unpersist()
     listed_words = frozenset(weights)

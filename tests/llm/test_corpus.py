@@ -1,6 +1,8 @@
 """Mixing, packing, personal data, chat and scores on made-up rows."""
 
 import os
+import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -142,3 +144,59 @@ def test_the_fit_holds_when_classes_are_almost_apart():
     totals[:100:10] = 0
     slope, offset = _logistic(totals, toxic.astype(float))
     assert offset < -2 and slope * 57 + offset > 2
+
+
+#: The kinds of personal data as plain patterns, with what a match must hold besides.
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def _plainly_found(text):
+    def holds(kind, match):
+        digits = [int(c) for c in match if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in match.split("."))
+        if kind == "card":
+            doubled = [sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))]
+            return 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
+
+    found = [(m.start(), n, m.end()) for n, (k, p) in enumerate(PLAIN.items()) for m in re.finditer(p, text) if holds(k, m[0])]
+    return [(a, b, n) for a, n, b in sorted(found)]
+
+
+def test_personal_data_equals_the_plain_patterns():
+    rng = np.random.default_rng(11)
+    signs = list("0123456789" * 3 + "....@@+  -()ab%_\n")
+    parts = ["1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-9999", "me@example.com", "255.255.255.256"]  # made-up values
+    for _ in range(20_000):
+        text = "".join(rng.choice(signs, rng.integers(0, 40)))
+        text = text + str(rng.choice(parts)) + "".join(rng.choice(signs, 5))
+        assert personal_data(text) == _plainly_found(text), text
+
+
+def test_long_numbers_take_linear_time():
+    begin = time.perf_counter()
+    assert personal_data("7" * 1_000_000 + " a@" + "b" * 1_000_000) == []
+    assert time.perf_counter() - begin < 5
+
+
+def test_many_rare_insults_are_learned(spark):
+    """Each made-up insult stands in under two in a hundred of the toxic documents."""
+    rng = np.random.default_rng(2)
+
+    def text(i, toxic):
+        words = [f"word{n}" for n in rng.integers(0, 400, 40)]
+        insult = "insult" + "".join(chr(97 + n) for n in divmod(i % 64, 8))
+        return " ".join([*words, insult] if toxic else words)
+
+    rows = [(i, text(i // 4, i % 4 == 0), int(i % 4 == 0)) for i in range(3200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(table.select("doc_id", "text"), table.where("doc_id < 2400")).collect()}
+    held = [(scores[i], toxic) for i, _, toxic in rows if i >= 2400]
+    assert sum(score >= 0.3 for score, toxic in held if toxic) >= 190
+    assert sum(score >= 0.3 for score, toxic in held if not toxic) <= 12
