@@ -157,7 +157,8 @@ def near_texts(
 
     A text with fewer words has its word sequence as its one shingle.  A NULL text
     or one without words links with nothing, and so does a row without an id.  Rows that
-    share an id count as one document.  Further columns of the input are ignored.
+    share an id must have the same text; number the rows first if they may differ.
+    Further columns of the input are ignored.
     """
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
     usual = (4 * np.log2(1 + word_counts(texts.select("text")))).astype(np.uint8)  # only their order counts
