@@ -7,7 +7,7 @@ stage that fails can run again from its predecessor's files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.llm.disclosure import find_personal_data, masked_documents
@@ -19,25 +19,27 @@ from nightjar.session import cut_lineage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity score stays below the limit; those without an id stay."""
-    rejected = toxicity_scores(spark, folder, docs).where("predicted = 1").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(cut_lineage(rejected), F.col("doc_id") == F.col("_rejected"), "left_anti")
+    """Documents whose toxicity score stays below the limit; those without an id stay.
+
+    Of documents that share an id, all go if one is toxic.
+    """
+    rejected = toxicity_scores(spark, folder, docs).where("predicted = 1").select("doc_id").distinct()
+    return docs.join(cut_lineage(rejected), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id.
+    """One document of each group of near-duplicates: the one stored first.
 
-    Near-duplicates share 80% of their five-word shingles.
-    Of rows that share an id, one stays.  Documents without text or id stay.
+    Near-duplicates share 80% of their five-word shingles.  Documents without words stay.
+    Rows are numbered, so ids may be missing or repeated.
     """
-    found = near_texts(docs, words=5, percent=80)
-    per_id = found.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
-    state = cut_lineage(per_id.agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("component")))
-    copies = state.where("component <> _id").select("_id")
-    docs = docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
-    repeated = state.where("rows > 1 AND component = _id").select("_id")
-    single = docs.join(repeated, F.col("doc_id") == F.col("_id"), "left_anti")
-    return single.unionByName(docs.join(repeated, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"]))
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = near_texts(numbered.select(F.col(row).alias("doc_id"), "text"), words=5, percent=80)
+    copies = cut_lineage(found.where("component_id <> doc_id").select(F.col("doc_id").alias(row)))
+    return numbered.join(copies, row, "left_anti").drop(row)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
