@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nightjar import catalog
 from nightjar.plans import (
     approximate,
+    arrivals,
     baskets,
     customers,
     exports,
@@ -29,6 +30,7 @@ from nightjar.plans import (
     text,
 )
 from nightjar.plans.nightly import NightlyRun
+from nightjar.plans.quarantine import QuarantineStore
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import cut_lineage, scratch_path
 from nightjar.streaming import feeds
@@ -653,3 +655,38 @@ def publish_schema_report(spark: SparkSession, source_dir: str, output_root: str
         for position, field in enumerate(spark.table(f"datamart.`{name}`").schema.fields, start=1):
             rows.append((name, position, field.name, field.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+# ---------------------------------------------------------------- arrivals
+
+
+def order_feed_quarantine_load(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Both order feeds loaded row by row: faulty rows set aside, early lines stored with their order."""
+    t = Tables(spark, source_dir)
+    store = QuarantineStore(spark, _root(spark, output_root, "quarantine"))
+    store.load(t.order_headers, t.order_details, t.customers, t.employees, t.shippers, t.products)
+    return store.lines()
+
+
+def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per order month and month in which it became known, with the total so far."""
+    t = Tables(spark, source_dir)
+    return arrivals.monthly_revenue_restatements(t.order_headers, t.order_details)
+
+
+def late_line_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that arrive after their order's first delivery, per extract date and lag."""
+    t = Tables(spark, source_dir)
+    return arrivals.late_line_arrivals(t.order_headers, t.order_details)
+
+
+def supplier_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line accounted for: counted in the supplier mart, or why not."""
+    t = Tables(spark, source_dir)
+    return arrivals.supplier_mart_reconciliation(t.order_headers, t.order_details, t.products, t.suppliers)
+
+
+def lines_with_order_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered line with its order as it stood when the line arrived."""
+    t = Tables(spark, source_dir)
+    return arrivals.lines_with_order_version(t.order_headers, t.order_details)

@@ -57,7 +57,7 @@ class FeedLoadPlan:
     stored_counts: DataFrame  # extract_date, rows stored from that date
 
 
-def _flag_missing(
+def flag_missing(
     rows: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str, values_from: DataFrame
 ) -> DataFrame:
     """Add boolean ``flag``: non-NULL ``column`` without a parent row.
@@ -103,9 +103,9 @@ def plan_header_feed(
         rows = rows.join(stored_ids.select("orderID").where(F.col("orderID").isNotNull()).distinct(), "orderID", "left_anti")
     # The parent lookups only feed the per-(order, date) summary; the rows
     # themselves are taken again from the feed once their batch is decided.
-    flagged = _flag_missing(rows, "customerID", customers, "customerID", "unknown_customer", headers)
-    flagged = _flag_missing(flagged, "employeeID", employees, "employeeID", "unknown_employee", headers)
-    flagged = _flag_missing(flagged, "shipVia", shippers, "shipperID", "unknown_shipper", headers)
+    flagged = flag_missing(rows, "customerID", customers, "customerID", "unknown_customer", headers)
+    flagged = flag_missing(flagged, "employeeID", employees, "employeeID", "unknown_employee", headers)
+    flagged = flag_missing(flagged, "shipVia", shippers, "shipperID", "unknown_shipper", headers)
 
     per_order_date = (
         flagged.groupBy("orderID", "extract_date")
@@ -194,7 +194,7 @@ def plan_line_feed(
         "unknown_order",
         F.col("orderID").isNotNull() & (F.col("stored_on").isNull() | (F.col("stored_on") > F.col("extract_date"))),
     ).drop("stored_on")
-    rows = _flag_missing(rows, "productID", products, "productID", "unknown_product", details)
+    rows = flag_missing(rows, "productID", products, "productID", "unknown_product", details)
     rows = rows.withColumn("bad", F.col("unknown_order") | F.col("unknown_product"))
     rows = cut_lineage(rows)
 
