@@ -109,23 +109,18 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every fiftieth vector; every seventh row counts under the next label."""
-    key, label = F.col("vec_id"), F.col("label")
-    label = F.when(key % 7 == 0, (label + 1) % 10).otherwise(label)
-    return hard_negatives(_table(spark, folder, "embeddings"), key % 50 == 0, label)
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the positives of every fiftieth of the labelled ``vectors``."""
+    return hard_negatives(vectors, F.col("vec_id") % 50 == 0, F.col("label"))
 
 
-def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Proofs for all documents, checked against a copy in which every fifth text lost its capitals."""
-    docs = _table(spark, folder, "documents")
-    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
-    changed = F.when(fold(F.col("doc_id"), 5) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+def checked_manifest(docs: DataFrame, found_text: str) -> DataFrame:
+    """Proofs of all documents, checked against the text in column ``found_text``, as hexadecimal text."""
 
-    def digest(text: Column) -> Column:
-        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    def digest(text: str) -> Column:
+        return record_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)))
 
-    proved = prove_records(docs, digest(F.col("text")), digest(changed))
+    proved = prove_records(docs, digest("text"), digest(found_text))
 
     def shown(name: str) -> Column:
         return F.lower(F.hex(name)).alias(name)
