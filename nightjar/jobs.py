@@ -31,6 +31,7 @@ from nightjar.plans import (
 )
 from nightjar.plans.nightly import NightlyRun
 from nightjar.plans.quarantine import QuarantineStore
+from nightjar.plans.refresh import SupplierMart
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import cut_lineage, scratch_path
 from nightjar.streaming import feeds
@@ -67,7 +68,7 @@ def supplier_monthly_revenue(spark: SparkSession, source_dir: str, output_root:
     t = Tables(spark, source_dir)
     df = marts.supplier_monthly_revenue(t.order_headers, t.order_details, t.products, t.suppliers)
     path = f"{_root(spark, output_root, 'marts')}/dm_supplier_monthly_revenue"
-    return _resort(write_sorted_dataset(df, path), "supplierID")
+    return marts.published_order(write_sorted_dataset(df, path), "supplierID")
 
 
 def top_selling_category(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def top_selling_category(spark: SparkSession, source_dir: str, output_root: str
     t = Tables(spark, source_dir)
     df = marts.top_selling_category(t.order_headers, t.order_details, t.products, t.categories)
     path = f"{_root(spark, output_root, 'marts')}/dm_top_selling_category"
-    return _resort(write_sorted_dataset(df, path), "categoryID")
+    return marts.published_order(write_sorted_dataset(df, path), "categoryID")
 
 
 def top_employee_by_revenue(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
@@ -83,11 +84,7 @@ def top_employee_by_revenue(spark: SparkSession, source_dir: str, output_root: s
     t = Tables(spark, source_dir)
     df = marts.top_employee_by_revenue(t.order_headers, t.order_details, t.employees)
     path = f"{_root(spark, output_root, 'marts')}/dm_top_employee_by_revenue"
-    return _resort(write_sorted_dataset(df, path), "employeeID")
-
-
-def _resort(df: DataFrame, key: str) -> DataFrame:
-    return df.orderBy(F.col("month").asc_nulls_first(), F.col(marts.TOTAL).desc_nulls_last(), F.col(key))
+    return marts.published_order(write_sorted_dataset(df, path), "employeeID")
 
 
 def top_supplier_months(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,13 +262,22 @@ def nightly_elt_run(spark: SparkSession, source_dir: str, output_root: str | Non
 
 
 def publish_datamart(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Publish the six exports and three marts; row count per warehouse table."""
+    """Publish the six exports and the three marts of the source tables; row count per warehouse table."""
     t = Tables(spark, source_dir)
     run = NightlyRun(spark, _root(spark, output_root, "publish"))
-    run.run({name: t[name] for name in catalog.LOAD_ORDER})
+    sources = {name: t[name] for name in catalog.LOAD_ORDER}
+    run.run(sources, mart_tables=sources)
     return run.published_counts()
 
 
+def successive_nightly_runs(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The nightly run once per year of extracts, on one store and warehouse; what each run published."""
+    t = Tables(spark, source_dir)
+    run = NightlyRun(spark, _root(spark, output_root, "nights"))
+    published = run.catch_up({name: t[name] for name in catalog.LOAD_ORDER})
+    return published.select(F.year("night").alias("run_year"), "table_name", "row_count", "revenue")
+
+
 def csv_round_trip(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Employees written as header CSV and read back by name under the declared schema."""
     t = Tables(spark, source_dir)
@@ -690,3 +696,11 @@ def lines_with_order_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivered line with its order as it stood when the line arrived."""
     t = Tables(spark, source_dir)
     return arrivals.lines_with_order_version(t.order_headers, t.order_details)
+
+
+def supplier_mart_refresh(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """The supplier revenue mart brought forward through all new extract dates; what changed on each."""
+    t = Tables(spark, source_dir)
+    mart = SupplierMart(spark, _root(spark, output_root, "supplier-mart"))
+    mart.refresh(t.order_headers, t.order_details, t.products, t.suppliers)
+    return mart.changes()

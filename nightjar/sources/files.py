@@ -54,6 +54,13 @@ def _cast_text(col, dtype: T.DataType):
         return col
     if isinstance(dtype, T.TimestampType):
         return F.to_timestamp(col, CSV_OPTIONS["timestampFormat"])
+    if isinstance(dtype, T.DateType):
+        return F.to_date(col, CSV_OPTIONS["dateFormat"])
+    if isinstance(dtype, T.DecimalType):
+        # a cast alone would round digits away
+        problem = F.concat(F.lit(f"does not fit {dtype.simpleString()}: "), col)
+        value = col.cast(dtype)
+        return F.when(value != col.cast("decimal(38,18)"), F.raise_error(problem).cast(dtype)).otherwise(value)
     return col.cast(dtype)
 
 

@@ -2,8 +2,10 @@
 
 import tempfile
 
+import pytest
+
 from nightjar import catalog
-from nightjar.sources.files import read_csv, write_csv
+from nightjar.sources.files import read_csv, read_source_csv, write_csv
 
 from helpers import d, make, ts
 
@@ -37,8 +39,6 @@ def test_timestamps_keep_microseconds(spark):
 
 
 def test_source_csv_keeps_text_keys_and_maps_missing_markers(spark, tmp_path):
-    from nightjar.sources.files import read_source_csv
-
     # Made-up source file: columns in another order, a NULL marker and a leading-zero key.
     (tmp_path / "territories.csv").write_text(
         "regionID,territoryID,territoryDescription\n1,00417,Elmfold\nNULL,00923,\"Tarn, XY\"\n",
@@ -50,8 +50,26 @@ def test_source_csv_keeps_text_keys_and_maps_missing_markers(spark, tmp_path):
 
 def test_source_csv_rejects_values_that_do_not_fit(spark, tmp_path):
     import pytest
-    from nightjar.sources.files import read_source_csv
-
     (tmp_path / "regions.csv").write_text("regionID,regionDescription\n2.5,North\n", encoding="utf-8")
     with pytest.raises(Exception):
         read_source_csv(spark, str(tmp_path / "regions.csv"), catalog.struct_type("sales_regions")).collect()
+
+
+@pytest.mark.parametrize("column,value", [("discount", "0.12345"), ("unitPrice", "1.00001"), ("quantity", "2.0x"), ("extracted_at", "2024-01-01")])
+def test_numbers_and_times_that_would_change_are_refused(spark, tmp_path, column, value):
+    (tmp_path / "lines.csv").write_text(f"orderID,{column}\n1,{value}\n", encoding="utf-8")
+    declared = {f.name: f.dataType.simpleString() for f in catalog.struct_type("order_details").fields}
+    with pytest.raises(Exception):
+        read_source_csv(spark, str(tmp_path / "lines.csv"), f"orderID bigint, {column} {declared[column]}").collect()
+
+
+def test_a_date_with_more_text_is_refused(spark, tmp_path):
+    (tmp_path / "people.csv").write_text("employeeID,birthDate\n1,2020-01-01 garbage\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        read_source_csv(spark, str(tmp_path / "people.csv"), "employeeID bigint, birthDate date").collect()
+
+
+def test_exact_numbers_are_read(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text("discount,unitPrice\n0.1200,12\nNA,-3.50000\n", encoding="utf-8")
+    rows = read_source_csv(spark, str(tmp_path / "lines.csv"), "unitPrice decimal(18,4), discount decimal(5,4)").collect()
+    assert sorted(map(str, (r.unitPrice for r in rows))) == ["-3.5000", "12.0000"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightjar import catalog
 from nightjar.plans.customers import ship_country_mismatch
+from nightjar.plans.marts import supplier_monthly_revenue
 from nightjar.plans.nightly import NightlyRun
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed
 from nightjar.sources.tables import Tables
@@ -114,6 +115,52 @@ def test_a_second_night_adds_its_extracts(spark):
     assert spark.read.parquet(f"{warehouse}/datamart.db/dim_orders").count() == two["dim_orders"]
 
 
+def test_a_night_with_new_lines_only_is_loaded(spark):
+    t = Tables(spark, sf_dir("sf0.001"))
+    sources = {name: t[name] for name in catalog.LOAD_ORDER}
+    some = sources | {"order_details": t.order_details.where("extracted_at < '2023-01-01'")}
+    late = t.order_headers.agg(F.max("extracted_at")).first()[0]
+    all_lines = t.order_details.withColumn("extracted_at", F.greatest("extracted_at", F.when(F.col("extracted_at") > "2025-06-01", F.lit(late) + F.expr("INTERVAL 1 DAY"))))
+    run = NightlyRun(spark, tempfile.mkdtemp(prefix="nightjar-lines-"))
+    run.run(some)
+    before = run.store.table("order_details").count()
+    run.run(sources | {"order_details": all_lines})
+    assert run.store.table("order_details").count() > before
+    revenue = {r.table_name: r.revenue for r in run.published().where("revenue IS NOT NULL").orderBy("night").collect()}
+    staged = supplier_monthly_revenue(*(run.store.table(n) for n in ("order_headers", "order_details", "products", "suppliers")))
+    assert revenue["dm_supplier_monthly_revenue"] == staged.agg(F.sum("total_gross_revenue")).first()[0]
+
+
+def test_yearly_runs_end_with_the_rows_of_one_load(spark, monkeypatch):
+    t = Tables(spark, sf_dir("sf0.001"))
+    recent = F.col("extracted_at") >= "2025-03-01"
+    sources = {name: t[name].where(recent) if "extracted_at" in t[name].columns else t[name] for name in catalog.LOAD_ORDER}
+    run = NightlyRun(spark, tempfile.mkdtemp(prefix="nightjar-years-"))
+    publish, calls = NightlyRun.publish, []
+
+    def stopping(self, *args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("made-up stop for the test")
+        return publish(self, *args)
+
+    sources["order_headers"] = sources["order_headers"].unionByName(t.order_headers.where("extracted_at < '2020-02-01'"))
+    with monkeypatch.context() as patched:
+        patched.setattr(NightlyRun, "publish", stopping)
+        with pytest.raises(OSError):
+            run.catch_up(sources)
+    rows = sorted(map(tuple, run.catch_up(sources).collect()), key=repr)
+    assert len(rows) == 18 and {r[0].year for r in rows} == {2020, 2025}
+    last = {r[1]: r[2] for r in rows if r[0].year == 2025}
+    store = StagingStore(spark, tempfile.mkdtemp(prefix="nightjar-once-"))
+    load_order_feed(store, sources["order_headers"], sources)
+    load_line_feed(store, sources["order_details"], sources)
+    for table, name in (("order_headers", "dim_orders"), ("order_details", "fact_order_details")):
+        expected = sorted(map(repr, store.table_or_empty(table).collect()))
+        assert sorted(map(repr, run.store.table_or_empty(table).collect())) == expected and last[name] == len(expected)
+    assert sorted(map(tuple, run.catch_up(sources).collect()), key=repr) == rows
+
+
 def test_countries_that_differ_only_in_case_match(spark):
     headers = make(spark, "order_headers", [
         {"orderID": 1, "customerID": "AAAAAA", "shipCountry": "ΕΛΛΑΣ", "extracted_at": ts("2024-01-01T03:00")},
