@@ -27,10 +27,10 @@ TOP = -1
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 CLIMB = """
-WITH RECURSIVE climb (ids, leaves, folded, siblings, subroot, digest, parent, place) AS (
-    SELECT ids, leaves, folded, CAST('' AS BINARY), CAST(NULL AS BINARY), digest, parent, place FROM {runs}
+WITH RECURSIVE climb (run, folded, siblings, subroot, digest, parent, place) AS (
+    SELECT run, folded, CAST('' AS BINARY), CAST(NULL AS BINARY), digest, parent, place FROM {runs}
     UNION ALL
-    SELECT c.ids, c.leaves,
+    SELECT c.run,
            transform(c.folded, f -> unhex(sha2(lower(hex(concat(
                substring(n.children, 1, 32 * c.place), f, substring(n.children, 32 * c.place + 33)))), 256))),
            concat(c.siblings, substring(n.children, 1, 32 * c.place), substring(n.children, 32 * c.place + 33)),
@@ -38,7 +38,7 @@ WITH RECURSIVE climb (ids, leaves, folded, siblings, subroot, digest, parent, pl
            n.digest, n.parent, n.place
     FROM climb c JOIN {nodes} n ON n.node = c.parent
 )
-SELECT ids, leaves, folded, siblings, coalesce(subroot, digest) AS subroot, digest AS root FROM climb WHERE parent IS NULL
+SELECT run, folded, siblings, coalesce(subroot, digest) AS subroot, digest AS root FROM climb WHERE parent IS NULL
 """
 
 
@@ -172,7 +172,7 @@ def prove_records(
     no_nodes = spark.createDataFrame([], "node string, tree long, children binary, digest binary, parent string, place int")
     nodes = cut_lineage(_union(upper)) if upper else no_nodes
 
-    # what a run's records share is carried once: a long row would be shuffled again on every level
+    # rows that climb are shuffled again on every level, so they only carry what changes on the way
     record = F.struct((number % FANOUT).alias("place"), "id", "digest", "found")
     runs = records.groupBy("tree", F.floor(number / FANOUT).cast("long").alias("number"))
     runs = runs.agg(F.array_sort(F.collect_list(record)).alias("records"), F.first("size").alias("rows"))
@@ -186,13 +186,14 @@ def prove_records(
 
     top = F.when(alone, F.col("leaves")).otherwise(_hashed(F.col("leaves")))
     runs = runs.withColumn("level", F.lit(1)).select(
-        F.col("records.id").alias("ids"), "leaves", F.transform("records", folded).alias("folded"), top.alias("digest"), *links
+        _named(tree, 1, number).alias("run"), F.col("records.id").alias("ids"), "leaves", F.transform("records", folded).alias("folded"), top.alias("digest"), *links
     )
+    runs = cut_lineage(runs)
 
     with _unlimited_recursion(spark):
         climbed = cut_lineage(spark.sql(CLIMB, runs=runs, nodes=nodes))
     one = F.posexplode(F.arrays_zip("ids", "folded")).alias("at", "record")
-    each = climbed.select(one, "leaves", "siblings", "subroot", "root")
+    each = climbed.join(runs.select("run", "ids", "leaves"), "run").select(one, "leaves", "siblings", "subroot", "root")
     return each.select(
         F.col("record.ids").alias(id_column),
         F.substring("leaves", 32 * F.col("at") + 1, F.lit(32)).alias("leaf"),
