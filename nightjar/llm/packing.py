@@ -200,13 +200,10 @@ def pack_documents(
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     ranked = pieces.join(base, ["task", "length"]).withColumn("rank", F.col("place") + F.col("base"))
-    ranked = ranked.select("id", F.col("piece").cast("int"), "start", "length", payload, "rank")
 
-    def placed(batches):
-        for batch in batches:
-            at = plan.place(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
-            columns = dict(zip(batch.schema.names[:-1], batch.columns))
-            yield pa.record_batch({**columns, "sequence_id": at[0], "offset": at[1]})
+    @F.arrow_udf("struct<sequence_id:long,offset:long>")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(map(pa.array, plan.place(lengths.to_numpy(), ranks.to_numpy())), ["sequence_id", "offset"])
 
-    out = f"id long, piece int, start long, length long, {payload} {kind}, sequence_id long, offset long"
-    return ranked.mapInArrow(placed, out).withColumnRenamed("id", id_column)
+    placed = ranked.withColumn("at", place("length", "rank"))  # the ids stay out of Python
+    return placed.select(F.col("id").alias(id_column), F.col("piece").cast("int"), "start", "length", payload, "at.sequence_id", "at.offset")

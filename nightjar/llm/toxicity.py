@@ -125,7 +125,7 @@ class Reader:
             return restore(string, self.logs).split()
         words = self.known.get(string)
         if words is None:
-            if len(self.known) > 200_000:
+            if len(self.known) > 50_000:
                 self.known = {}
             words = self.known[string] = restore(string, self.logs).split()
         return words

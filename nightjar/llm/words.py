@@ -161,7 +161,7 @@ def shingle_sets(
             yield row, np.zeros(0, _U), np.zeros(0, np.int64)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text each, one row at least."""
     _, offsets = utf8(batch.column(column))
     low = 0
