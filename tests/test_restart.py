@@ -150,8 +150,8 @@ def test_yearly_runs_end_with_the_rows_of_one_load(spark, monkeypatch):
         with pytest.raises(OSError):
             run.catch_up(sources)
     rows = sorted(map(tuple, run.catch_up(sources).collect()), key=repr)
-    assert len(rows) == 18 and {r[0].year for r in rows} == {2020, 2025}
-    last = {r[1]: r[2] for r in rows if r[0].year == 2025}
+    assert len(rows) == 27 and {r[0].year for r in rows} == {2020, 2025, 2026}
+    last = {r[1]: r[2] for r in rows if r[0].year == 2026}
     store = StagingStore(spark, tempfile.mkdtemp(prefix="nightjar-once-"))
     load_order_feed(store, sources["order_headers"], sources)
     load_line_feed(store, sources["order_details"], sources)
