@@ -22,7 +22,7 @@ def job_names() -> list[str]:
         name
         for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+        and [n for n, p in inspect.signature(fn).parameters.items() if p.default is p.empty] == ["spark", "source_dir"]
     )
 
 

@@ -18,6 +18,7 @@ from nightjar.plans import (
     arrivals,
     baskets,
     customers,
+    discovery,
     exports,
     forecast,
     marts,
@@ -30,6 +31,8 @@ from nightjar.plans import (
     text,
 )
 from nightjar.plans.nightly import NightlyRun
+from nightjar.plans.periods import CustomerSummaries
+from nightjar.plans.pseudonyms import publish_pseudonymous
 from nightjar.plans.quarantine import QuarantineStore
 from nightjar.plans.refresh import SupplierMart
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
@@ -704,3 +707,43 @@ def supplier_mart_refresh(spark: SparkSession, source_dir: str, output_root: str
     mart = SupplierMart(spark, _root(spark, output_root, "supplier-mart"))
     mart.refresh(t.order_headers, t.order_details, t.products, t.suppliers)
     return mart.changes()
+
+
+# ---------------------------------------------------------------- discovery, comparison, release
+
+
+def candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every smallest set of columns that tells the rows of a source table apart."""
+    t = Tables(spark, source_dir)
+    return discovery.candidate_keys({name: t[name] for name in catalog.LOAD_ORDER})
+
+
+def foreign_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns whose values nearly all occur in a table's primary key, declared as references or not."""
+    t = Tables(spark, source_dir)
+    return discovery.foreign_key_discovery({name: t[name] for name in catalog.LOAD_ORDER})
+
+
+def staging_snapshot_diff(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Orders that staging lacks, or holds as they were before a later delivery, and what changed."""
+    root = _root(spark, output_root, "snapshot-diff")
+    staged = load_orders(spark, source_dir, f"{root}/staging")
+    return quality.snapshot_diff(staged, orders_latest_merge(spark, source_dir, f"{root}/source"))
+
+
+def customers_in_any_period(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Approximate distinct ordering customers of every period of whole months, from daily summaries."""
+    summaries = CustomerSummaries(spark, _root(spark, output_root, "customer-summaries"))
+    summaries.add(Tables(spark, source_dir).order_headers)
+    return summaries.periods()
+
+
+def pseudonymous_datamart(spark: SparkSession, source_dir: str, secret: bytes, output_root: str | None = None) -> DataFrame:
+    """The six exports published without personal data, people under pseudonyms; returns the published orders."""
+    root = _root(spark, output_root, "pseudonymous")
+    store = _feed_store(spark, source_dir, f"{root}/staging", True)
+    staged = {
+        name: store.table_or_empty(name) if catalog.spec(name).feed else _load_one(spark, source_dir, name, store.root)
+        for name in catalog.EXPORTS
+    }
+    return publish_pseudonymous(spark, staged, secret, root)

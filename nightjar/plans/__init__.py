@@ -14,6 +14,9 @@
 * ``staging``      - the staging store, nightly loads, latest-order and history tables
 * ``exports``      - star-schema exports and the warehouse publish
 * ``nightly``      - the restartable nightly run
+* ``discovery``    - smallest keys of a table, references between columns
+* ``periods``      - distinct customers of any period from stored daily summaries
+* ``pseudonyms``   - warehouse tables without personal data
 * ``text``         - token counts over document texts
 
 ``sql/`` holds DuckDB SQL that states the exact result of many of them.

@@ -121,3 +121,23 @@ def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
     )
+
+
+def snapshot_diff(staged: DataFrame, source: DataFrame, key: str = "orderID", stamp: str = "extracted_at") -> DataFrame:
+    """Source rows that ``staged`` lacks or holds with other values, and the names of the columns that differ.
+
+    Both tables have one row per ``key``.  NULLs are equal to each other only, and ``stamp`` is not compared.
+    """
+    compared = sorted(c for c in source.columns if c not in (key, stamp))
+    old = staged.select(key, F.struct(*compared).alias("old"), F.col(stamp).alias("staged_at"))
+    new = source.select(key, F.struct(*compared).alias("new"), F.col(stamp).alias("source_at"))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in compared)))
+    missing = F.col("old").isNull()
+    pairs = new.join(old, key, "left").select(
+        key,
+        F.when(missing, "missing").otherwise("changed").alias("difference"),
+        F.when(missing, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+        "staged_at",
+        "source_at",
+    )
+    return pairs.where((F.col("difference") == "missing") | (F.size("changed_columns") > 0))
