@@ -38,6 +38,7 @@ from nightjar.plans.refresh import SupplierMart
 from nightjar.plans.staging import StagingStore, load_line_feed, load_order_feed, rejected_batches
 from nightjar.session import cut_lineage, scratch_path
 from nightjar.streaming import feeds
+from nightjar.streaming.completion import CompletedLinesSink
 from nightjar.streaming.feeds import run_available
 from nightjar.sources.files import read_csv, read_source_csv, write_csv
 from nightjar.sources.tables import Tables
@@ -626,6 +627,14 @@ def stream_daily_extract_revenue(spark: SparkSession, source_dir: str, output_ro
     return feeds.daily_revenue_sink(spark, sink_path).table()
 
 
+def stream_lines_await_orders(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Stream both order feeds; each line gets its order, which may be delivered up to 30 days after it."""
+    sink_path, checkpoint = _stream_paths(spark, output_root, "stream-completed")
+    paths = [_feed_glob(source_dir, table) for table in ("order_headers", "order_details")]
+    run_available(feeds.complete_order_lines(spark, *paths, sink_path, checkpoint))
+    return CompletedLinesSink(spark, sink_path).table()
+
+
 def nightly_load_audit(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Per feed table and extract date: whether the night's load stored or rejected the batch,
     how many rows it stored or held, and the failed rules."""

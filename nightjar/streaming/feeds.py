@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nightjar import catalog
 from nightjar.catalog import LINE_KEY
 from nightjar.functions import line_revenue, utc_date
+from nightjar.streaming.completion import CompletedLinesSink, both_feeds
 from nightjar.streaming.sinks import EarliestRowsSink, SnapshotUpsertSink
 
 
@@ -100,3 +101,18 @@ def stream_daily_revenue(spark: SparkSession, feed_path: str, sink_path: str, ch
         .trigger(availableNow=True)
         .start()
     )
+
+
+def complete_order_lines(
+    spark: SparkSession, headers_path: str, details_path: str, sink_path: str, checkpoint: str, **read
+) -> StreamingQuery:
+    """Stream both order feeds and complete each line with its order, whichever arrives first."""
+    headers = read_feed(spark, headers_path, "order_headers", **read)
+    details = read_feed(spark, details_path, "order_details", **read)
+    return (
+        both_feeds(headers, details)
+        .writeStream.foreachBatch(CompletedLinesSink(spark, sink_path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
