@@ -59,17 +59,16 @@ def first_delivered_lines(details: DataFrame, of_orders: bool = False) -> DataFr
     line re-delivered on a later date is dropped; a corrected quantity is a new
     line.  Output: the five value columns, ``extracted_at`` and ``copies``.
 
-    With ``of_orders``, lines without an orderID are left out and the collapsed
-    rows are dealt by orderID, which serves both the search for first deliveries
-    and a following join with the orders.
+    With ``of_orders``, lines without an orderID are left out.  Rows are dealt by
+    the whole line, so an order with very many lines is spread over all tasks; a
+    following join with the orders splits it again where it is skewed.
     """
     w = Window.partitionBy(*LINE_KEY).orderBy(F.col("_extract_date"))
     if of_orders:
-        lines = line_copies(details.where(F.col("orderID").isNotNull())).repartition("orderID")
-    else:
-        lines = line_copies(details)
+        details = details.where(F.col("orderID").isNotNull())
     return (
-        lines.withColumn("_extract_date", utc_date("extracted_at"))
+        line_copies(details)
+        .withColumn("_extract_date", utc_date("extracted_at"))
         .withColumn("_first", F.rank().over(w))
         .where(F.col("_first") == 1)
         .drop("_extract_date", "_first")
