@@ -2,20 +2,20 @@
 
 ``EarliestRowsSink`` keeps, per key, only the rows with the smallest ordering
 value seen so far (optionally all ties).  Its table is partitioned by
-``_bucket`` (a hash of the key) and ``_batch`` (the micro-batch id):
+``_range`` (of orderIDs, which grow with time) and ``_batch`` (the micro-batch id):
 
 * identical rows are stored once with a ``_copies`` count and expanded when
   the table is read;
-* a micro-batch compares its rows only with the stored rows of the buckets it
-  touches (partition pruning), not with the whole table;
-* its rows are written into its own ``_batch`` partitions with dynamic
-  partition overwrite, so replaying a batch after a restart rewrites the same
-  files instead of adding rows;
-* when a batch brings an earlier row for a key that already has later rows
-  stored (an out-of-order delivery), the superseded rows are removed by
-  rewriting just the partitions that hold them, so the final table does not
+* a micro-batch compares its rows only with the stored rows of the ranges it
+  touches (partition pruning): recent orders and some stragglers, not the
+  whole table;
+* stored files are never changed.  When a batch brings an earlier row for a key
+  that already has later rows stored (an out-of-order delivery), it notes the key
+  in ``_superseded``, and readers leave the later rows out.  So the table does not
   depend on how the stream was split into micro-batches;
-* finished batch ids are recorded in ``_commits``; a committed id is skipped.
+* a batch writes only folders of its own, so replaying it after a restart
+  rewrites the same files instead of adding rows.  Its id in ``_commits``, written
+  last, makes its rows visible; a committed id is skipped.
 
 ``SnapshotUpsertSink`` keeps a small keyed result (one row per day, say) and
 replaces the updated keys on every micro-batch, writing a new generation
@@ -33,7 +33,8 @@ from nightjar.operators.loading import read_store
 from nightjar.operators.versions import expand_copies
 from nightjar.session import cut_lineage
 
-DEFAULT_BUCKETS = 64
+#: orderIDs per range; at 10 billion orders these are 10,000 folders.
+RANGE_SPAN = 1_000_000
 
 
 class EarliestRowsSink:
@@ -44,102 +45,82 @@ class EarliestRowsSink:
         key: list[str],
         order: Column,
         keep_ties: bool,
-        buckets: int = DEFAULT_BUCKETS,
+        range_span: int = RANGE_SPAN,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
         self.keep_ties = keep_ties
-        self.buckets = buckets
+        self.range_span = range_span
 
     # -- reading -----------------------------------------------------------------
 
     def _stored(self) -> DataFrame | None:
         return read_store(self.spark, f"{self.path}/data")
 
-    def committed(self) -> set[int]:
-        log = read_store(self.spark, f"{self.path}/_commits")
-        return set() if log is None else {int(r[0]) for r in log.select("batch_id").distinct().collect()}
+    def _commits(self) -> DataFrame | None:
+        return read_store(self.spark, f"{self.path}/_commits")
 
     def table(self, columns: list[str]) -> DataFrame:
         """The kept rows, each identical row repeated as often as it was delivered."""
-        stored = self._stored()
-        if stored is None:
+        stored, commits = self._stored(), self._commits()
+        if stored is None or commits is None:
             raise ValueError(f"nothing has been written to {self.path}")
-        return expand_copies(stored.select(*columns, "_copies"), "_copies")
+        last = commits.agg(F.max("batch_id")).first()[0]
+        rows = stored.where(F.col("_batch") <= last)
+        superseded = read_store(self.spark, f"{self.path}/_superseded")
+        if superseded is not None:
+            # A key may have been superseded several times; the earliest row counts.
+            earliest = superseded.where(F.col("_batch") <= last).groupBy(*self.key).agg(F.min("_earlier").alias("_earlier"))
+            rows = rows.join(earliest, self._null_safe(rows, earliest) & (rows["_o"] > earliest["_earlier"]), "left_anti")
+        return expand_copies(rows.select(*columns, "_copies"), "_copies")
 
     # -- writing -----------------------------------------------------------------
 
     def _null_safe(self, left: DataFrame, right: DataFrame):
         return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in self.key])
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
-            return
-        spark = self.spark
-        # Identical rows are collapsed into a count first (map-side combine), so
-        # a large group of copies is one row before anything is shuffled.
+    def _earliest_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that no earlier row of the same batch replaces.
+
+        Identical rows are collapsed into a count first (map-side combine), so
+        a large group of copies is one row before anything is shuffled.
+        """
         rows = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        rows = rows.withColumn("_o", self.order).withColumn(
-            "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
-        )
-        # Earliest rows within the batch.
-        rows = rows.withColumn("_bmin", F.min("_o").over(Window.partitionBy(*self.key))).where(
-            F.col("_o") == F.col("_bmin")
-        )
+        id_range = F.coalesce(F.floor(F.col("orderID") / F.lit(self.range_span)), F.lit(-1))
+        rows = rows.withColumn("_o", self.order).withColumn("_range", id_range.cast("bigint"))
+        rows = rows.withColumn("_first", F.min("_o").over(Window.partitionBy(*self.key))).where(F.col("_o") == F.col("_first"))
         if not self.keep_ties:
             rows = rows.dropDuplicates([*self.key, "_o"]).withColumn("_copies", F.lit(1).cast("bigint"))
-        rows = cut_lineage(rows.drop("_bmin"))
-        buckets = [r[0] for r in rows.select("_bucket").distinct().collect()]
-        stored = self._stored()
-        if stored is not None and buckets:
-            # A replayed batch ignores whatever it wrote before it was interrupted.
-            near = stored.where(F.col("_bucket").isin(buckets) & (F.col("_batch") != batch_id))
-            smin = near.groupBy(*self.key).agg(F.min("_o").alias("_smin"))
-            joined = rows.join(smin, self._null_safe(rows, smin), "left").drop(*[smin[k] for k in self.key])
-            if self.keep_ties:
-                keep = F.col("_smin").isNull() | (F.col("_o") <= F.col("_smin"))
-            else:
-                keep = F.col("_smin").isNull() | (F.col("_o") < F.col("_smin"))
-            # Both results are materialized before any stored partition is rewritten.
-            earlier = joined.where(F.col("_smin").isNotNull() & (F.col("_o") < F.col("_smin")))
-            superseded = cut_lineage(earlier.select(*self.key, F.col("_o").alias("_new_min")).distinct())
-            rows = cut_lineage(joined.where(keep).drop("_smin"))
-            if not superseded.isEmpty():
-                self._remove_superseded(near, superseded)
+        return rows.drop("_first")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        commits = self._commits()
+        if commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        rows = self._earliest_rows(batch)
+        # A replayed batch ignores whatever it wrote before it was interrupted.
+        stored = self._stored() if commits is not None else None
+        if stored is not None:
+            rows = cut_lineage(rows)
+            ranges = [r[0] for r in rows.select("_range").distinct().collect()]
+            near = stored.where(F.col("_range").isin(ranges) & (F.col("_batch") < batch_id))
+            known = near.groupBy(*self.key).agg(F.min("_o").alias("_known"))
+            joined = rows.join(known, self._null_safe(rows, known), "left").drop(*[known[k] for k in self.key])
+            is_earlier = F.col("_o") < F.col("_known")
+            superseded = joined.where(is_earlier).select(*self.key, F.col("_o").alias("_earlier")).distinct()
+            superseded.write.mode("overwrite").parquet(f"{self.path}/_superseded/_batch={batch_id}")
+            is_tie = (F.col("_o") == F.col("_known")) & F.lit(self.keep_ties)
+            rows = joined.where(F.col("_known").isNull() | is_earlier | is_tie).drop("_known")
         (
             rows.withColumn("_batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket", "_batch")
+            .partitionBy("_range", "_batch")
             .parquet(f"{self.path}/data")
         )
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{self.path}/_commits")
-
-    def _remove_superseded(self, near: DataFrame, superseded: DataFrame) -> None:
-        """Rewrite the partitions holding rows that an earlier delivery replaced."""
-        cond = self._null_safe(near, superseded) & (near["_o"] > superseded["_new_min"])
-        doomed = near.join(superseded, cond, "left_semi").select("_bucket", "_batch").distinct()
-        parts = [(r[0], r[1]) for r in doomed.collect()]
-        if not parts:
-            return
-        in_parts = reduce(lambda a, b: a | b, [(F.col("_bucket") == b) & (F.col("_batch") == n) for b, n in parts])
-        affected = near.where(in_parts)
-        kept = affected.join(superseded, self._null_safe(affected, superseded) & (affected["_o"] > superseded["_new_min"]), "left_anti")
-        kept = cut_lineage(kept)
-        kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "_batch").parquet(
-            f"{self.path}/data"
-        )
-        emptied = set(parts) - {(r[0], r[1]) for r in kept.select("_bucket", "_batch").distinct().collect()}
-        if emptied:
-            # A partition whose every row was superseded gets an empty marker file
-            # so that it no longer contributes rows.
-            schema = kept.schema
-            for b, n in emptied:
-                self.spark.createDataFrame([], schema).drop("_bucket", "_batch").write.mode("overwrite").parquet(
-                    f"{self.path}/data/_bucket={b}/_batch={n}"
-                )
+        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(f"{self.path}/_commits")
 
 
 class SnapshotUpsertSink:
@@ -170,6 +151,8 @@ class SnapshotUpsertSink:
         if log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty():
             return
         current = self._current()
+        # Updates are used twice below; the aggregation behind them runs once.
+        updates = cut_lineage(updates)
         if current is None:
             merged = updates
         else:

@@ -84,3 +84,18 @@ def test_interrupted_batch_replays_to_the_same_table(spark):
     sink(heads, 1)
     assert _lines(sink.table(catalog.columns("order_headers"))) == once
     assert once == _lines(first_versions(heads))
+
+
+def test_batches_touch_only_their_ranges_of_orders(spark):
+    root = tempfile.mkdtemp(prefix="nightjar-sink-")
+    heads = read_table(spark, sf_dir("sf0.001"), "order_headers")
+    sink = feeds.first_versions_sink(spark, f"{root}/table")
+    sink.range_span = 100
+    later = F.col("extracted_at") >= "2023-01-01"
+    for number, part in enumerate((heads.where(later), heads.where(~later), heads.where(later))):
+        sink(part, number)
+    assert _lines(sink.table(catalog.columns("order_headers"))) == _lines(first_versions(heads))
+    stored = spark.read.parquet(f"{root}/table/data")
+    assert stored.select("_range").distinct().count() > 2
+    # orders delivered again later are compared and not stored a second time
+    assert stored.where("_batch = 2").isEmpty()
