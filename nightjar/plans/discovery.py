@@ -1,9 +1,11 @@
 """Keys and references that the data itself shows, declared or not.
 
-``candidate_keys`` finds the smallest column sets that tell the rows of a table apart.  Spark
-tests many column sets in one aggregate (grouping sets).  Every set that fails names columns in
-which different rows agree, which rules out further sets untested, so only sets that
-may still be keys are ever grouped.  What reaches the driver are column sets, not rows.
+``candidate_keys`` finds the smallest column sets that tell the rows of a table apart.  A few
+rows are compared first, many column sets in one aggregate (grouping sets).  Every set that fails
+names columns in which different rows agree, which rules out further sets untested.  For the sets
+that remain, the whole table is narrowed column by column to the rows that agree with another one
+in the columns taken so far.  Once these are few they join the compared rows, which then decide
+every set that holds those columns.
 
 ``foreign_key_discovery`` counts every column's values once and joins the counts with the
 values of the primary keys, so a frequent value is one row however often it occurs.
@@ -11,9 +13,10 @@ values of the primary keys, so a frequent value is one row however often it occu
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightjar import catalog
@@ -21,6 +24,8 @@ from nightjar.plans.quality import KEYED_TABLES
 from nightjar.session import cut_lineage, run_concurrently
 
 SETS_PER_JOB = 48
+COMPARED_ROWS = 10_000  # as many rows at once are compared in many column sets
+COMPARING_TASKS = 16
 KEYS = "table_name string, key_columns string, column_count int"
 
 
@@ -61,16 +66,65 @@ def _agreements(df: DataFrame, sets: list[list[str]]) -> set[frozenset]:
     return {frozenset(c for i, c in enumerate(columns) if mask >> i & 1) for row in rows for mask in row}
 
 
-def smallest_keys(df: DataFrame) -> set[frozenset]:
-    """All smallest column sets in which no two different rows of ``df`` agree; NULLs agree, copies count once."""
-    if df.isEmpty():
-        return set()
-    keys, tested = {frozenset([c]) for c in df.columns}, set()
+def _compared(rows: DataFrame, keys: set[frozenset]) -> set[frozenset]:
+    """``keys``, extended until no two different rows of ``rows`` agree in all columns of one."""
+    tested: set[frozenset] = set()
     while untested := sorted(sorted(key) for key in keys - tested)[:SETS_PER_JOB]:
         tested |= set(map(frozenset, untested))
-        found = _agreements(df, untested)
+        found = _agreements(rows, untested)
         for alike in sorted(found, key=len, reverse=True):
-            keys = _separating(keys, alike, df.columns)
+            keys = _separating(keys, alike, rows.columns)
+    return keys
+
+
+def _hash(columns: list[str]) -> Column:
+    """64-bit hash of several values; the hash function skips NULLs, so it is told where they are."""
+    return F.xxhash64(*(part for c in columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())))
+
+
+def _agreeing(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``df`` that agree in ``columns`` with a different row; two hashes per row are moved to find them."""
+    groups = df.select(_hash(columns).alias("_key"), _hash(df.columns).alias("row")).groupBy("_key")
+    ranges = groups.agg(F.min("row").alias("least"), F.max("row").alias("greatest"))
+    shared = cut_lineage(ranges.where("least != greatest").select("_key"))
+    return df.withColumn("_key", _hash(columns)).join(shared, "_key", "left_semi").drop("_key").distinct()
+
+
+def _some_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Two different rows for each of some groups of rows that agree in ``columns``."""
+    hashed = df.select(_hash(columns).alias("key"), _hash(df.columns).alias("row"))
+    ranges = hashed.groupBy("key").agg(F.min("row").alias("least"), F.max("row").alias("greatest"))
+    some = ranges.where("least != greatest").limit(COMPARED_ROWS // 4)
+    ends = some.select(F.explode(F.array("least", "greatest")).alias("_row"))
+    return df.withColumn("_row", _hash(df.columns)).join(F.broadcast(ends), "_row", "left_semi").drop("_row").distinct()
+
+
+def smallest_keys(df: DataFrame) -> set[frozenset]:
+    """All smallest column sets in which no two different rows of ``df`` agree; NULLs agree, copies count once."""
+    compared = cut_lineage(df.limit(COMPARED_ROWS).repartition(COMPARING_TASKS))
+    n_compared = compared.count()
+    if n_compared == 0:
+        return set()
+    keys = _compared(compared, {frozenset([c]) for c in df.columns})
+    if n_compared < COMPARED_ROWS:
+        return keys
+    narrowed = {frozenset(): df}
+    settled: list[frozenset] = []  # all different rows that agree in these columns are compared
+    while open_keys := [key for key in keys if not any(columns <= key for columns in settled)]:
+        uses = Counter(c for key in open_keys for c in key)
+        key = min((sorted(key, key=lambda c: (-uses[c], c)) for key in open_keys), key=lambda k: (-uses[k[0]], len(k), k))
+        for n in range(1, len(key) + 1):
+            columns = frozenset(key[:n])
+            if columns not in narrowed:
+                narrowed[columns] = cut_lineage(_agreeing(narrowed[frozenset(key[: n - 1])], key[:n]))
+            rows = narrowed[columns]
+            if rows.count() <= COMPARED_ROWS:
+                settled.append(columns)
+                break
+        else:
+            rows = _some_pairs(rows, key)
+        compared = cut_lineage(compared.unionByName(rows).repartition(COMPARING_TASKS))
+        keys = _compared(compared, keys)
     return keys
 
 

@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from nightjar import catalog
+from nightjar.plans import discovery
 from nightjar.plans.discovery import candidate_keys, smallest_keys
 from nightjar.plans.quality import snapshot_diff
 from nightjar.sources.tables import Tables
@@ -41,6 +42,19 @@ def test_keys_of_odd_tables(spark):
     assert candidate_keys({"shippers": empty, "copies": rows.limit(0)}).collect() == []
 
 
+def test_many_rows_are_never_compared_in_many_column_sets(spark, monkeypatch):
+    # Made-up rows: "a" and "b" identify a row only together, which the last rows show.
+    rows = spark.range(0, 5000, 1, 4).selectExpr(
+        "if(id >= 4990, id - 10, id) a", "if(id = 4999, 4988, id) b", "id % 7 c", "if(id % 2 = 0, null, 'x') d", "id DIV 4 e"
+    ).repartition(4).union(spark.range(300).selectExpr("0L", "0L", "0L", "cast(null as string)", "0L"))
+    expected = _keys_by_trial(rows)
+    compared, agreements = [], discovery._agreements
+    monkeypatch.setattr(discovery, "COMPARED_ROWS", 100, raising=False)
+    monkeypatch.setattr(discovery, "_agreements", lambda df, sets: compared.append(df.count()) or agreements(df, sets))
+    assert smallest_keys(rows) == expected
+    assert max(compared) < 2000
+
+
 def test_snapshot_diff(spark):
     first = {"customerID": "AAAAAA", "freight": dec("1.0000"), "shipName": "é", "extracted_at": ts("2021-01-02")}
     staged = make(spark, "order_headers", [{"orderID": i, **first} for i in (1, 2, 3)])
