@@ -70,3 +70,16 @@ def test_order_join_reuses_the_partitioning_of_the_lines(spark, tables):
     assert "SortMergeJoin" in text
     # Lines: one exchange to collapse copies, one by order.  Headers: one by order.
     assert text.count("Exchange hashpartitioning") == 3
+
+
+def test_loading_orders_moves_whole_rows_once_and_never_sorts_them(spark, tables):
+    from nightjar.operators.feeds import plan_header_feed
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_header_feed(tables.order_headers, tables.customers, tables.employees, tables.shippers)
+        text = plan_text(plan.stored)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in text and "Sort" not in text
+    assert text.count("Exchange hashpartitioning") == 2  # the rows, and the deliveries to drop
