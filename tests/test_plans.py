@@ -83,3 +83,14 @@ def test_loading_orders_moves_whole_rows_once_and_never_sorts_them(spark, tables
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in text and "Sort" not in text
     assert text.count("Exchange hashpartitioning") == 2  # the rows, and the deliveries to drop
+
+
+def test_loading_lines_leaves_them_where_they_are_read(tables):
+    from pyspark.sql import functions as F
+
+    from nightjar.operators.feeds import plan_line_feed
+
+    stored_on = tables.order_headers.groupBy("orderID").agg(F.min(F.to_date("extracted_at")).alias("stored_on"))
+    plan = plan_line_feed(tables.order_details, stored_on, tables.products)
+    for rows in (plan.stored, plan.rejected_rows):
+        assert "Exchange hashpartitioning" not in plan_text(rows)
