@@ -3,10 +3,12 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightjar.operators.feeds import plan_header_feed, plan_line_feed
 from nightjar.operators.loading import LoadRejected, load_table, read_store
 from nightjar.operators.versions import expand_copies
+from nightjar.plans.staging import StagingStore
 
 from helpers import dec, make, ts
 
@@ -119,3 +121,32 @@ def test_line_feed_rules(spark):
     bad = make(spark, "order_details", [line(1, None, day1, o=2), line(1, None, day2, p=6)])
     rejected = {(r.extract_date.day, tuple(r.reasons)) for r in plan_line_feed(bad, stored_on, products).report.collect()}
     assert rejected == {(1, ("unknown_order",)), (2, ("unknown_product",))}
+
+
+def test_rejected_rows_of_a_date_are_written_together(spark, tmp_path):
+    rows = make(spark, "order_details", [{"orderID": n, "extracted_at": ts(f"2021-01-0{n % 3 + 1}T05:00:00")} for n in range(60)])
+    rows = rows.withColumn("extract_date", F.to_date("extracted_at")).repartition(8)
+    StagingStore(spark, str(tmp_path)).keep_rejected("order_details", rows)
+    folders = list((tmp_path / "_rejected" / "order_details").glob("extract_date=*"))
+    assert len(folders) == 3
+    assert all(len(list(folder.glob("part-*"))) == 1 for folder in folders)
+
+
+def test_lines_of_earlier_runs_are_dropped_before_their_batch_is_judged(spark):
+    products = make(spark, "products", [{"productID": 5}])
+    stored_on = spark.createDataFrame([(1, ts("2021-01-03T00:00:00").date())], "orderID bigint, stored_on date")
+    old, new = ({"orderID": 1, "productID": 5, "quantity": q} for q in (1, 2))
+    stored = make(spark, "order_details", [old | {"extracted_at": ts("2021-01-03T05:00:00")}])
+    feed = make(spark, "order_details", [
+        old | {"extracted_at": ts("2021-01-01T05:00:00")},  # stored by an earlier run: too early, but no fault
+        old | {"extracted_at": ts("2021-01-02T05:00:00")},
+        new | {"extracted_at": ts("2021-01-02T05:00:00")},  # before its order
+        new | {"extracted_at": ts("2021-01-04T05:00:00")},
+        new | {"extracted_at": ts("2021-01-04T06:00:00")},
+        new | {"extracted_at": ts("2021-01-05T06:00:00")},
+    ])
+    plan = plan_line_feed(feed, stored_on, products, stored_lines=stored)
+    assert sorted((r.quantity, r.extracted_at.day) for r in expand_copies(plan.stored).collect()) == [(2, 4), (2, 4)]
+    assert [(r.extract_date.day, r.rows, r.reasons) for r in plan.report.collect()] == [(2, 1, ["unknown_order"])]
+    assert [(r.quantity, r.extracted_at.day) for r in plan.rejected_rows.collect()] == [(2, 2)]
+    assert [(r.extract_date.day, r.rows) for r in plan.stored_counts.collect()] == [(4, 2)]
