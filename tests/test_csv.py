@@ -73,3 +73,12 @@ def test_exact_numbers_are_read(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("discount,unitPrice\n0.1200,12\nNA,-3.50000\n", encoding="utf-8")
     rows = read_source_csv(spark, str(tmp_path / "lines.csv"), "unitPrice decimal(18,4), discount decimal(5,4)").collect()
     assert sorted(map(str, (r.unitPrice for r in rows))) == ["-3.5000", "12.0000"]
+
+
+def test_exports_are_compressed_and_read_back_unchanged(spark, tmp_path):
+    from nightjar.plans.exports import export_table
+
+    rows = make(spark, "order_headers", [{"orderID": n, "shipName": f'Ève, "{n}"\nfils', "extracted_at": ts("2024-01-01T03:00")} for n in range(20)])
+    back = export_table(rows, "order_headers", str(tmp_path / "dim_orders"))
+    assert {"".join(p.suffixes) for p in (tmp_path / "dim_orders").glob("part-*")} == {".csv.gz"}
+    assert sorted(back.collect()) == sorted(rows.collect())
