@@ -108,3 +108,12 @@ def test_reporting_chain_stops_at_cycles_and_unknown_managers(spark):
         (5, 4, 1, 4),
         (6, 99, 1, 99),
     ]
+
+
+def test_lines_of_orders_are_collapsed_by_date(spark):
+    line = {"orderID": 1, "productID": 5, "quantity": 2}
+    hours = ["2021-01-01T05:00", "2021-01-01T09:00", "2021-01-02T05:00"]
+    lines = make(spark, "order_details", [line | {"extracted_at": ts(hour)} for hour in hours])
+    (row,) = first_delivered_lines(lines, of_orders=True).collect()
+    assert (row.orderID, row.copies) == (1, 2) and "extracted_at" not in row
+    assert sorted(r.extracted_at.hour for r in first_delivered_lines(lines).collect()) == [5, 9]
