@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nightjar.catalog import LINE_KEY, ORDER_VALUE_COLUMNS, REVENUE
 from nightjar.functions import month_label, utc_date
-from nightjar.operators.versions import latest_versions
+from nightjar.operators.versions import latest_versions, whole_versions
 from nightjar.plans.sales import revenue_per_order
 
 
@@ -98,7 +98,7 @@ def order_version_history(headers: DataFrame) -> DataFrame:
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into ``current`` by orderID; the larger extracted_at wins."""
     rows = batch if current is None else current.unionByName(batch)
-    return latest_versions(rows)
+    return whole_versions(rows, latest=True)
 
 
 def duplicate_line_report(details: DataFrame) -> DataFrame:
