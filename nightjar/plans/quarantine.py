@@ -29,7 +29,8 @@ from nightjar.catalog import LINE_KEY
 from nightjar.functions import utc_date
 from nightjar.operators.feeds import flag_missing
 from nightjar.operators.loading import drop_stored, read_store
-from nightjar.operators.versions import expand_copies, first_delivered_lines, first_versions
+from nightjar.operators.versions import expand_copies, first_delivered_lines, whole_versions
+from nightjar.session import COMPACT
 from nightjar.sources.tables import conform
 
 LOG_SCHEMA = "number int, load_id string, table_name string, extract_date date"
@@ -82,7 +83,8 @@ class QuarantineStore:
 
     def _write(self, rows: DataFrame, table: str, load_id: str) -> None:
         path = f"{self.root}/{table}/load_id={load_id}"
-        rows.hint("rebalance", "outcome").write.mode("errorifexists").partitionBy("outcome").parquet(path)
+        # Three outcomes at most: each task writes few files, so the rows need not be brought together.
+        rows.write.mode("errorifexists").partitionBy("outcome").parquet(path, **COMPACT)
 
     def _commit(self, load_id: str, pending: dict[str, DataFrame]) -> None:
         number = 1 + (self._log().agg(F.max("number")).first()[0] or 0)
@@ -126,7 +128,7 @@ class QuarantineStore:
         rows = rows.withColumn("reasons", _reasons(HEADER_FAULTS)).drop(*HEADER_FAULTS)
         faulty = rows.where(F.size("reasons") > 0).withColumn("stored_on", F.lit(None).cast("date"))
         sound = drop_stored(rows.where(F.size("reasons") == 0), self.orders(), ["orderID"])
-        new = first_versions(sound).withColumn("stored_on", utc_date("extracted_at"))
+        new = whole_versions(sound, latest=False).withColumn("stored_on", utc_date("extracted_at"))
         return new.withColumn("outcome", F.lit("stored")).unionByName(faulty.withColumn("outcome", F.lit("faulty")))
 
     def _settled_lines(self, feed: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
