@@ -1,5 +1,6 @@
 """Header CSV written in parallel and read back by name keeps every value."""
 
+import gzip
 import tempfile
 
 import pytest
@@ -82,3 +83,11 @@ def test_exports_are_compressed_and_read_back_unchanged(spark, tmp_path):
     back = export_table(rows, "order_headers", str(tmp_path / "dim_orders"))
     assert {"".join(p.suffixes) for p in (tmp_path / "dim_orders").glob("part-*")} == {".csv.gz"}
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_gzipped_files_are_packed_at_the_fastest_level(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "id * 7919 % 10007 AS a", "concat('town ', id * 31 % 977) AS b").coalesce(1)
+    write_csv(rows, str(tmp_path / "t"), compression="gzip")
+    (packed,) = (f.read_bytes() for f in (tmp_path / "t").glob("part-*.gz"))
+    fast, usual = (len(gzip.compress(gzip.decompress(packed), level)) for level in (1, 6))
+    assert abs(len(packed) - fast) < abs(len(packed) - usual)

@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from nightjar.operators import feeds
 from nightjar.operators.feeds import plan_header_feed, plan_line_feed
 from nightjar.operators.loading import LoadRejected, load_table, read_store
 from nightjar.operators.versions import expand_copies
@@ -150,3 +151,32 @@ def test_lines_of_earlier_runs_are_dropped_before_their_batch_is_judged(spark):
     assert [(r.extract_date.day, r.rows, r.reasons) for r in plan.report.collect()] == [(2, 1, ["unknown_order"])]
     assert [(r.quantity, r.extracted_at.day) for r in plan.rejected_rows.collect()] == [(2, 2)]
     assert [(r.extract_date.day, r.rows) for r in plan.stored_counts.collect()] == [(4, 2)]
+
+
+def test_a_load_moves_only_stored_rows_that_may_come_again(spark, monkeypatch):
+    day = ts("2021-01-03T05:00:00")
+    written, compared = [], []
+
+    def counted(df, cut=feeds.cut_lineage):
+        kept = cut(df)
+        written.append(kept.count())
+        return kept
+
+    def watched(rows, stored, find=feeds._repeated_lines):
+        compared.append(stored.count())
+        return find(rows, stored)
+
+    monkeypatch.setattr(feeds, "cut_lineage", counted)
+    monkeypatch.setattr(feeds, "_repeated_lines", watched)
+    stored = make(spark, "order_details", [{"orderID": n, "productID": 5, "quantity": 1, "extracted_at": day} for n in range(2000)])
+    headers = make(spark, "order_headers", [{"orderID": n, "extracted_at": day} for n in (7, 5000)])
+    parents = [make(spark, name, []) for name in ("customers", "employees", "shippers")]
+    plan = feeds.plan_header_feed(headers, *parents, stored_ids=stored.select("orderID"))
+    assert [r.orderID for r in plan.stored.collect()] == [5000]
+    assert max(written) < 500
+
+    stored_on = stored.select("orderID", F.to_date("extracted_at").alias("stored_on"))
+    lines = make(spark, "order_details", [{"orderID": 7, "productID": 5, "quantity": q, "extracted_at": day} for q in (1, 2)])
+    plan = plan_line_feed(lines, stored_on, make(spark, "products", [{"productID": 5}]), stored_lines=stored)
+    assert [r.quantity for r in plan.stored.collect()] == [2]
+    assert 1 <= compared[0] < 500
